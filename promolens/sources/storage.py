@@ -93,12 +93,13 @@ def write_table(df: DataFrame, spark: SparkSession, base: str, name: str,
     return target
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read the newest committed version of table ``name``."""
+def read_table(spark: SparkSession, base: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read the newest committed version of table ``name`` (optionally with a fixed schema)."""
     path = current_version_path(spark, f"{base}/{name}")
     if path is None:
         raise FileNotFoundError(f"no committed version of table {name!r} under {base}")
-    return spark.read.parquet(path)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path)
 
 
 def has_table(spark: SparkSession, base: str, name: str) -> bool:
