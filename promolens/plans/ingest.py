@@ -54,22 +54,28 @@ def age_group(age: Column) -> Column:
     ], "Unknown")
 
 
-def clean_email_campaigns(raw: DataFrame) -> DataFrame:
-    """One typed row per distinct send (trimmed id, raw name, raw date).
+def dedup_email_sends(raw: DataFrame) -> DataFrame:
+    """One raw row per send (trimmed id, raw name, raw date); NULL ids dropped.
 
-    The surviving raw row has the greatest ``emails_sent`` text (NULL
-    first), then the smallest remaining texts. Funnel counts are capped at
-    the stage before, each test reading uncapped values; rates read the
-    uncapped values and are 0 when undefined.
+    The survivor has the greatest ``emails_sent`` text (NULL first), then the
+    smallest remaining texts in column order.
     """
-    base = raw.filter(F.col("campaign_id").isNotNull())
-    kept = keep_first(
-        base,
+    return keep_first(
+        raw.filter(F.col("campaign_id").isNotNull()),
         keys=[F.trim("campaign_id"), F.col("campaign_name"), F.col("send_date")],
         order=[F.col("emails_sent").desc_nulls_first()] + [
             F.col(c).asc_nulls_last() for c in
             ("campaign_id", "delivered", "opens", "clicks", "unsubscribes", "cost")],
     )
+
+
+def type_email_sends(kept: DataFrame) -> DataFrame:
+    """Type deduplicated raw email rows, capping the funnel and deriving rates.
+
+    Funnel counts are capped at the stage before, each test reading
+    uncapped values; rates read the uncapped values and are 0 when
+    undefined.
+    """
     typed = kept.select(
         F.trim("campaign_id").alias("campaign_id"),
         F.trim("campaign_name").alias("campaign_name"),
@@ -94,6 +100,11 @@ def clean_email_campaigns(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_email_campaigns(raw: DataFrame) -> DataFrame:
+    """One typed row per distinct send, with capped funnel counts and rates."""
+    return type_email_sends(dedup_email_sends(raw))
+
+
 def canonical_platform(raw_platform: Column) -> Column:
     """Ad platform name: Google Ads, Facebook, Instagram, LinkedIn, else title case."""
     up = F.upper(raw_platform)

@@ -48,11 +48,17 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def write_raw_csv(df: DataFrame, path: str) -> None:
-    """Write a raw table as CSV: header, every value quoted, NULL as an empty field."""
-    (df.write.mode("overwrite")
+    """Write a raw table as spreadsheet CSV.
+
+    Header line, comma separator, values verbatim (surrounding blanks kept),
+    quotes doubled inside quoted values, NULL as an empty unquoted field and
+    empty text as a quoted empty field.
+    """
+    (df.write.mode("errorifexists")
      .option("header", True)
-     .option("quoteAll", True)
+     .option("sep", ",")
+     .option("quote", '"')
      .option("escape", '"')
-     .option("nullValue", None)
-     .option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .csv(path))

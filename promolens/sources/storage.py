@@ -104,3 +104,58 @@ def read_table(spark: SparkSession, base: str, name: str, schema: str | None = N
 
 def has_table(spark: SparkSession, base: str, name: str) -> bool:
     return current_version_path(spark, f"{base}/{name}") is not None
+
+
+def job_dir(spark: SparkSession, job: str, source: str, base: str | None = None) -> str:
+    """A stable per-(job, source) folder for checkpoints and outputs, so reruns resume."""
+    import hashlib
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{warehouse(spark, base)}/jobs/{job}/{digest}"
+
+
+def list_committed(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Committed (``_SUCCESS``) subfolders of ``folder`` whose names start with ``prefix``."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix) and fs.exists(
+                spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(name)
+    return sorted(out)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def write_partitioned_version(df: DataFrame, spark: SparkSession, base: str, name: str,
+                              part_col: str) -> str:
+    """Write ``df`` as a new version holding only the partitions it contains.
+
+    Readers combine, per partition value, the newest committed version that
+    holds it (``read_partition_versions``), so a merge rewrites only the
+    partitions it touches.
+    """
+    target = f"{base}/{name}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").partitionBy(part_col).parquet(target)
+    return target
+
+
+def read_partition_versions(spark: SparkSession, base: str, name: str, part_col: str,
+                            schema: str) -> DataFrame | None:
+    """Current rows of a table written by ``write_partitioned_version``."""
+    table_dir = f"{base}/{name}"
+    latest: dict[str, str] = {}
+    for v in _committed_versions(spark, table_dir):
+        fs, p = _fs(spark, f"{table_dir}/{v}")
+        for st in fs.listStatus(p):
+            pname = st.getPath().getName()
+            if st.isDirectory() and pname.startswith(part_col + "="):
+                latest[pname] = f"{table_dir}/{v}/{pname}"
+    if not latest:
+        return None
+    return spark.read.schema(schema).parquet(*sorted(latest.values()))
