@@ -20,6 +20,8 @@ def oracle_queries() -> dict[str, str]:
 
 def _expand(sql: str) -> str:
     """Prefix the shared clean-table definitions a report's SQL refers to."""
-    clean = resources.files(__name__).joinpath("_clean_tables.sql").read_text()
-    return clean.rstrip().rstrip(",") + ",\n" + sql if sql.lstrip().upper().startswith("REPORT AS") \
-        else sql
+    clean = resources.files(__name__).joinpath("_clean_tables.sql").read_text().rstrip()
+    body = sql.strip()
+    if body[:4].upper() == "WITH":
+        return clean + ",\n" + body[4:]
+    return clean + "\n" + body

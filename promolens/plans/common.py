@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from promolens.functions.numeric import ratio
 
-ALL_ROWS = Window.partitionBy()
-"""Window over the whole (already aggregated, small) report."""
+def all_rows() -> Window:
+    """Window over the whole (already aggregated, small) report."""
+    return Window.partitionBy()
 
 
 def share_pct(col: str, digits: int = 1, precision: int = 18) -> Column:
     """``col`` as a percentage of its total over all report rows."""
-    return ratio(F.col(col), F.sum(col).over(ALL_ROWS), digits, times=100, out_precision=precision)
+    return ratio(F.col(col), F.sum(col).over(all_rows()), digits, times=100, out_precision=precision)
 
 
 def rank_desc_nulls_first(col: Column | str, partition: list[str] | None = None) -> Column:

@@ -207,18 +207,21 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
-CUSTOMER_PREFERENCE = [
-    F.col("age").isNull().asc(),
-    F.col("state").isNull().asc(),
-    F.col("signup_date").desc_nulls_first(),
-] + [F.col(c).asc_nulls_last() for c in
-     ("customer_id", "age", "state", "customer_segment", "email_opt_in", "lifetime_orders")]
+def customer_preference() -> list[Column]:
+    """Most complete raw customer record first: age present, state present,
+    greatest signup text (NULL first), then the smallest remaining texts."""
+    return [
+        F.col("age").isNull().asc(),
+        F.col("state").isNull().asc(),
+        F.col("signup_date").desc_nulls_first(),
+    ] + [F.col(c).asc_nulls_last() for c in
+         ("customer_id", "age", "state", "customer_segment", "email_opt_in", "lifetime_orders")]
 
 
 def dedup_customers(raw: DataFrame) -> DataFrame:
     """One raw row per trimmed customer id, the most complete record first."""
     return keep_first(raw.filter(F.col("customer_id").isNotNull()),
-                      keys=[F.trim("customer_id")], order=CUSTOMER_PREFERENCE)
+                      keys=[F.trim("customer_id")], order=customer_preference())
 
 
 def type_customers(kept: DataFrame, as_of=None) -> DataFrame:
