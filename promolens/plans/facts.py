@@ -22,27 +22,55 @@ def customer_facts(txn: DataFrame) -> DataFrame:
     distinct transaction ids; ``ltv`` sums net revenue (NULL without values).
     ``first_*``/``last_*`` come from the first and last purchase in purchase
     order (day, undated last, then id); ``min_*`` are plain minima.
+
+    Two explicit aggregation levels: first by (customer, transaction id),
+    which shuffles on both keys so a hot customer spreads over many tasks,
+    then by customer over the already-reduced rows. First and last purchase
+    are the minimum and maximum of (order key, payload) structs, which
+    combine across levels.
     """
     key = purchase_order_key()
-    return txn.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.countDistinct("transaction_id").alias("distinct_orders"),
-        F.sum("net_revenue").alias("ltv"),
+    payload = F.struct(key.alias("k"), F.col("referral_source").alias("channel"),
+                       F.col("discount_applied").alias("discount"),
+                       F.col("order_value").alias("order_value"),
+                       F.col("transaction_date").alias("day"))
+    per_order = txn.groupBy("customer_id", "transaction_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("net_revenue").alias("net"),
         F.count("net_revenue").alias("net_values"),
         F.sum("items_purchased").alias("items"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
-        F.min_by("referral_source", key).alias("first_channel"),
-        F.max_by("referral_source", key).alias("last_channel"),
-        F.min_by("discount_applied", key).alias("first_discount"),
-        F.max_by("discount_applied", key).alias("latest_discount"),
-        F.min_by("order_value", key).alias("first_order_value"),
-        F.min_by("transaction_date", key).alias("first_row_date"),
+        F.min(payload).alias("lo"),
+        F.max(payload).alias("hi"),
         F.min("discount_applied").alias("min_discount"),
         F.min("order_value").alias("min_order_value"),
         F.sum("discount_applied").alias("total_discounts"),
         F.count(F.when(F.col("discount_applied") > 0, 1)).alias("discounted_rows"),
     )
+    per = per_order.groupBy("customer_id").agg(
+        F.sum("rows").alias("purchases"),
+        F.count(F.lit(1)).alias("distinct_orders"),
+        F.sum("net").alias("ltv"),
+        F.sum("net_values").alias("net_values"),
+        F.sum("items").alias("items"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
+        F.min("min_discount").alias("min_discount"),
+        F.min("min_order_value").alias("min_order_value"),
+        F.sum("total_discounts").alias("total_discounts"),
+        F.sum("discounted_rows").alias("discounted_rows"),
+    )
+    return per.select(
+        "customer_id", "purchases", "distinct_orders", "ltv", "net_values", "items",
+        "first_date", "last_date",
+        F.col("lo.channel").alias("first_channel"), F.col("hi.channel").alias("last_channel"),
+        F.col("lo.discount").alias("first_discount"), F.col("hi.discount").alias("latest_discount"),
+        F.col("lo.order_value").alias("first_order_value"), F.col("lo.day").alias("first_row_date"),
+        "min_discount", "min_order_value", "total_discounts", "discounted_rows",
+    )
 
 
 def shared_order_pairs(txn: DataFrame) -> DataFrame:

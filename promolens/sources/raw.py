@@ -18,9 +18,20 @@ def table_path(base: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """Read one raw export stored as Parquet, projected onto its all-text schema."""
+    """Read one raw export stored as Parquet, projected onto its all-text schema.
+
+    Cleaning is CPU-heavy text parsing. When an export arrives as a few
+    large row groups, the scan yields fewer tasks than the cluster has
+    cores, so the rows are spread round-robin over the default parallelism
+    first. Large exports of many files already split finely and are left as
+    they are.
+    """
     df = spark.read.parquet(table_path(base, table))
-    return df.select([F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[table]])
+    df = df.select([F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[table]])
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
