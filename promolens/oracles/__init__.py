@@ -14,11 +14,11 @@ def oracle_queries() -> dict[str, str]:
     out = {}
     for f in resources.files(__name__).iterdir():
         if f.name.endswith(".sql") and not f.name.startswith("_"):
-            out[f.name[:-4]] = _expand(f.read_text())
+            out[f.name[:-4]] = with_clean_tables(f.read_text())
     return out
 
 
-def _expand(sql: str) -> str:
+def with_clean_tables(sql: str) -> str:
     """Prefix the shared clean-table definitions a report's SQL refers to."""
     clean = resources.files(__name__).joinpath("_clean_tables.sql").read_text().rstrip()
     body = sql.strip()
