@@ -15,40 +15,77 @@ from pyspark.sql import functions as F
 from promolens.functions.ordering import purchase_order_key
 
 
-def customer_facts(txn: DataFrame) -> DataFrame:
-    """One row per customer id in the clean purchases.
+def _payload():
+    return F.struct(purchase_order_key().alias("k"), F.col("referral_source").alias("channel"),
+                    F.col("discount_applied").alias("discount"),
+                    F.col("order_value").alias("order_value"),
+                    F.col("transaction_date").alias("day"))
 
-    ``purchases`` counts rows (repeats included), ``distinct_orders``
-    distinct transaction ids; ``ltv`` sums net revenue (NULL without values).
-    ``first_*``/``last_*`` come from the first and last purchase in purchase
-    order (day, undated last, then id); ``min_*`` are plain minima.
 
-    Two explicit aggregation levels: first by (customer, transaction id),
-    which shuffles on both keys so a hot customer spreads over many tasks,
-    then by customer over the already-reduced rows. First and last purchase
-    are the minimum and maximum of (order key, payload) structs, which
-    combine across levels.
+def order_level(txn: DataFrame) -> DataFrame:
+    """Purchases reduced to one row per (customer, transaction id).
+
+    The shuffle is on both keys, so a customer holding a large share of all
+    purchases still spreads over many tasks.
     """
-    key = purchase_order_key()
-    payload = F.struct(key.alias("k"), F.col("referral_source").alias("channel"),
-                       F.col("discount_applied").alias("discount"),
-                       F.col("order_value").alias("order_value"),
-                       F.col("transaction_date").alias("day"))
-    per_order = txn.groupBy("customer_id", "transaction_id").agg(
+    return txn.groupBy("customer_id", "transaction_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("net_revenue").alias("net"),
         F.count("net_revenue").alias("net_values"),
         F.sum("items_purchased").alias("items"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
-        F.min(payload).alias("lo"),
-        F.max(payload).alias("hi"),
+        F.min(_payload()).alias("lo"),
+        F.max(_payload()).alias("hi"),
         F.min("discount_applied").alias("min_discount"),
         F.min("order_value").alias("min_order_value"),
         F.sum("discount_applied").alias("total_discounts"),
         F.count(F.when(F.col("discount_applied") > 0, 1)).alias("discounted_rows"),
     )
-    per = per_order.groupBy("customer_id").agg(
+
+
+def _finish(per: DataFrame, with_orders: bool) -> DataFrame:
+    return per.select(
+        "customer_id", "purchases", *(["distinct_orders"] if with_orders else []),
+        "ltv", "net_values", "items", "first_date", "last_date",
+        F.col("lo.channel").alias("first_channel"), F.col("hi.channel").alias("last_channel"),
+        F.col("lo.discount").alias("first_discount"), F.col("hi.discount").alias("latest_discount"),
+        F.col("lo.order_value").alias("first_order_value"), F.col("lo.day").alias("first_row_date"),
+        "min_discount", "min_order_value", "total_discounts", "discounted_rows",
+    )
+
+
+def customer_facts(txn: DataFrame, with_orders: bool = True) -> DataFrame:
+    """One row per customer id in the clean purchases.
+
+    ``purchases`` counts rows (repeats included), ``distinct_orders``
+    distinct transaction ids; ``ltv`` sums net revenue (NULL without values).
+    ``first_*``/``last_*`` come from the first and last purchase in purchase
+    order (day, undated last, then id); ``min_*`` are plain minima. First and
+    last purchase are the minimum and maximum of (order key, payload)
+    structs, which combine across partial aggregates.
+
+    With ``with_orders`` the purchases pass through ``order_level`` first
+    (needed for exact distinct order counts); without it one partial
+    aggregation by customer suffices and ``distinct_orders`` is omitted.
+    """
+    if not with_orders:
+        per = txn.groupBy("customer_id").agg(
+            F.count(F.lit(1)).alias("purchases"),
+            F.sum("net_revenue").alias("ltv"),
+            F.count("net_revenue").alias("net_values"),
+            F.sum("items_purchased").alias("items"),
+            F.min("transaction_date").alias("first_date"),
+            F.max("transaction_date").alias("last_date"),
+            F.min(_payload()).alias("lo"),
+            F.max(_payload()).alias("hi"),
+            F.min("discount_applied").alias("min_discount"),
+            F.min("order_value").alias("min_order_value"),
+            F.sum("discount_applied").alias("total_discounts"),
+            F.count(F.when(F.col("discount_applied") > 0, 1)).alias("discounted_rows"),
+        )
+        return _finish(per, False)
+    per = order_level(txn).groupBy("customer_id").agg(
         F.sum("rows").alias("purchases"),
         F.count(F.lit(1)).alias("distinct_orders"),
         F.sum("net").alias("ltv"),
@@ -63,30 +100,24 @@ def customer_facts(txn: DataFrame) -> DataFrame:
         F.sum("total_discounts").alias("total_discounts"),
         F.sum("discounted_rows").alias("discounted_rows"),
     )
-    return per.select(
-        "customer_id", "purchases", "distinct_orders", "ltv", "net_values", "items",
-        "first_date", "last_date",
-        F.col("lo.channel").alias("first_channel"), F.col("hi.channel").alias("last_channel"),
-        F.col("lo.discount").alias("first_discount"), F.col("hi.discount").alias("latest_discount"),
-        F.col("lo.order_value").alias("first_order_value"), F.col("lo.day").alias("first_row_date"),
-        "min_discount", "min_order_value", "total_discounts", "discounted_rows",
-    )
+    return _finish(per, True)
 
 
 def shared_order_pairs(txn: DataFrame) -> DataFrame:
     """Distinct (transaction_id, customer_id) pairs of ids used by two or more customers.
 
-    One partial aggregation by transaction id finds the ids whose smallest
-    and largest customer differ; only their pairs are materialised. Used to
-    correct per-group distinct order counts summed from per-customer counts.
+    Built on ``order_level`` (already one row per pair), so Spark reuses the
+    per-order shuffle of ``customer_facts``; one more aggregation by
+    transaction id finds the ids whose smallest and largest customer differ.
+    Used to correct per-group distinct order counts summed from per-customer
+    counts.
     """
-    ids = (txn.groupBy("transaction_id")
+    pairs = order_level(txn).select("transaction_id", "customer_id")
+    ids = (pairs.groupBy("transaction_id")
            .agg(F.min("customer_id").alias("c1"), F.max("customer_id").alias("c2"))
            .filter(F.col("c1") != F.col("c2"))
            .select("transaction_id"))
-    return (txn.select("transaction_id", "customer_id")
-            .join(ids, "transaction_id", "left_semi")
-            .distinct())
+    return pairs.join(ids, "transaction_id", "left_semi")
 
 
 def group_order_overcount(shared_pairs: DataFrame, customer_groups: DataFrame,
