@@ -13,7 +13,7 @@ from promolens.sources.storage import read_table, warehouse, write_table
 
 
 def load_raw_exports(spark: SparkSession, csv_paths: dict[str, str],
-                     base: str | None = None) -> DataFrame:
+                     base: str | None = None, multi_line: bool = False) -> DataFrame:
     """Read each table's CSV export by position, store it as a raw table, return all rows.
 
     Empty quoted text stays empty text and an empty unquoted field is NULL.
@@ -23,7 +23,7 @@ def load_raw_exports(spark: SparkSession, csv_paths: dict[str, str],
     wh = warehouse(spark, base)
     parts = []
     for table, path in csv_paths.items():
-        write_table(read_raw_csv(spark, path, table), spark, wh, f"raw/{table}")
+        write_table(read_raw_csv(spark, path, table, multi_line), spark, wh, f"raw/{table}")
         stored = read_table(spark, wh, f"raw/{table}")
         parts.append(stored.select(
             F.lit(table).alias("table_name"),

@@ -34,12 +34,14 @@ def read_raw(spark: SparkSession, base: str, table: str) -> DataFrame:
     return df
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
     """Read spreadsheet CSV exports of one raw table by column position.
 
     The header line is skipped and its names ignored; columns take the
     table's schema in file order. Values are read verbatim (no trimming), an
     empty quoted field stays empty text and an empty unquoted field is NULL.
+    Files are split across tasks; pass ``multi_line=True`` for exports with
+    line breaks inside quoted values (each file is then read by one task).
     """
     return (
         spark.read.schema(raw_schema(table))
@@ -48,7 +50,7 @@ def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("sep", ",")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
