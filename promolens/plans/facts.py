@@ -107,15 +107,14 @@ def shared_order_pairs(txn: DataFrame) -> DataFrame:
     """Distinct (transaction_id, customer_id) pairs of ids used by two or more customers.
 
     Built on ``order_level`` (already one row per pair), so Spark reuses the
-    per-order shuffle of ``customer_facts``; one more aggregation by
-    transaction id finds the ids whose smallest and largest customer differ.
+    per-order shuffle of ``customer_facts``; counting pairs per transaction
+    id (a hash aggregation) finds the ids held by more than one customer.
     Used to correct per-group distinct order counts summed from per-customer
     counts.
     """
     pairs = order_level(txn).select("transaction_id", "customer_id")
-    ids = (pairs.groupBy("transaction_id")
-           .agg(F.min("customer_id").alias("c1"), F.max("customer_id").alias("c2"))
-           .filter(F.col("c1") != F.col("c2"))
+    ids = (pairs.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("holders"))
+           .filter(F.col("holders") > 1)
            .select("transaction_id"))
     return pairs.join(ids, "transaction_id", "left_semi")
 
