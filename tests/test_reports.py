@@ -197,3 +197,35 @@ def test_plans_avoid_python_and_nested_loops(spark, sf01, name):
         # join condition would be a range or theta join executed row by row.
         if "BroadcastNestedLoopJoin" in line and not line.rstrip().endswith("Cross"):
             pytest.fail(f"nested loop join in {name}: {line}")
+
+
+def test_approx_distinct_buyers_within_five_percent(spark, sf01):
+    from promolens.plans.inputs import clean_tables
+    t = clean_tables(spark, sf01).txn.filter(F.col("transaction_date").isNotNull())
+    exact = {(r[0], r[1]): r[2] for r in t.groupBy(
+        F.date_format("transaction_date", "yyyy-MM"), "referral_source")
+        .agg(F.countDistinct("customer_id")).collect()}
+    rows = jobs.approx_distinct_buyers_by_month(spark, sf01).collect()
+    assert len(rows) == len(exact)
+    for r in rows:
+        e = exact[(r.month, r.referral_source)]
+        assert abs(r.buyers_estimate - e) <= 0.05 * e
+
+
+def test_approx_quantiles_rank_error_and_order(spark, sf01):
+    from promolens.plans.inputs import clean_tables
+    t = clean_tables(spark, sf01)
+    days = journeys.valid_first_days(t.txn, t.cust, by_channel=True)
+    lists = {}
+    for r in days.select("referral_source", "days").collect():
+        lists.setdefault(r.referral_source, []).append(r.days)
+    for r in jobs.approx_days_to_first_purchase_quantiles(spark, sf01).collect():
+        vals = sorted(lists[r.acquisition_channel])
+        n = len(vals)
+        assert r.customers == n
+        qs = [r.p25_days, r.p50_days, r.p75_days, r.p90_days]
+        assert qs == sorted(qs) and vals[0] <= qs[0] and qs[-1] <= vals[-1]
+        for q, v in zip([0.25, 0.5, 0.75, 0.9], qs):
+            lo = sum(1 for x in vals if x < v)
+            hi = sum(1 for x in vals if x <= v)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
