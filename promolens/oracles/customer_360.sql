@@ -1,6 +1,6 @@
 WITH ordered AS (
-    SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY transaction_date ASC NULLS LAST, transaction_id,
-                 referral_source, order_value, discount_applied, items_purchased, campaign_reference) AS pos,
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY transaction_date ASC NULLS LAST, transaction_id NULLS FIRST,
+                 referral_source NULLS FIRST, order_value NULLS FIRST, discount_applied NULLS FIRST, items_purchased NULLS FIRST, campaign_reference NULLS FIRST) AS pos,
         COUNT(*) OVER (PARTITION BY customer_id) AS n
     FROM clean_customer_transactions
 ),

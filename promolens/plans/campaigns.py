@@ -29,6 +29,20 @@ def email_with_matches(email: DataFrame, txn: DataFrame) -> DataFrame:
     return e.withColumn("w", F.greatest(F.coalesce(F.col("matched_rows"), F.lit(0)), F.lit(1)))
 
 
+def distinct_matched_orders(email: DataFrame, txn: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Distinct transaction ids matched to the sends of each group.
+
+    A transaction id can be re-exported under another campaign reference,
+    so per-campaign distinct counts are not additive; the distinct
+    (reference, id) pairs are joined to the groups' campaign ids instead.
+    """
+    refs = (txn.filter(F.col("campaign_reference").isNotNull())
+            .select(F.col("campaign_reference").alias("campaign_id"), "transaction_id").distinct())
+    keys = email.select("campaign_id", *group_cols).distinct()
+    pairs = refs.join(keys, "campaign_id").select(*group_cols, "transaction_id").distinct()
+    return pairs.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("conversions"))
+
+
 def spend_bucket(cost) -> F.Column:
     """Email cost bucket; unknown cost falls in the top bucket."""
     return first_match([(cost < 500, "Low Spend (<$500)"), (cost < 1000, "Medium Spend ($500-$1K)"),
@@ -43,16 +57,14 @@ def email_type_performance(email: DataFrame, txn: DataFrame) -> DataFrame:
     """Per campaign type: volumes, spend, revenue, funnel rates, return and ranks."""
     e = email_with_matches(email, txn)
     w = F.col("w")
-    per_cid = e.groupBy("campaign_name", "campaign_id").agg(
+    g = e.groupBy("campaign_name").agg(
+        F.countDistinct("campaign_id").alias("campaigns_run"),
         *[F.sum(F.col(c) * w).alias(c) for c in
           ("emails_sent", "delivered", "opens", "clicks", "unsubscribes", "cost")],
-        F.sum("matched_revenue").alias("revenue"),
-        F.first("matched_orders").alias("orders"))
-    g = per_cid.groupBy("campaign_name").agg(
-        F.countDistinct("campaign_id").alias("campaigns_run"),
-        *[F.sum(c).alias(c) for c in
-          ("emails_sent", "delivered", "opens", "clicks", "unsubscribes", "cost", "revenue")],
-        F.sum(F.coalesce(F.col("orders"), F.lit(0))).alias("conversions"))
+        F.sum("matched_revenue").alias("revenue"))
+    conv = distinct_matched_orders(email, txn, ["campaign_name"])
+    g = (g.join(conv, g["campaign_name"].eqNullSafe(conv["campaign_name"]), "left")
+         .select(g["*"], F.coalesce(conv["conversions"], F.lit(0)).alias("conversions")))
     rev = F.coalesce(F.col("revenue"), F.lit(0))
     cost, conv = F.col("cost"), F.col("conversions")
     return g.select(

@@ -146,7 +146,7 @@ def with_group_orders(grouped: DataFrame, shared_pairs: DataFrame,
 
 
 def campaign_match_stats(txn: DataFrame) -> DataFrame:
-    """Per campaign reference: matched rows, distinct orders and net revenue.
+    """Per campaign reference: matched purchase rows and their net revenue.
 
     Purchases are reduced to one row per referenced campaign before meeting
     the (small) email table, so fan-out measures become weights instead of a
@@ -155,5 +155,4 @@ def campaign_match_stats(txn: DataFrame) -> DataFrame:
     return (txn.filter(F.col("campaign_reference").isNotNull())
             .groupBy(F.col("campaign_reference").alias("campaign_id"))
             .agg(F.count(F.lit(1)).alias("matched_rows"),
-                 F.countDistinct("transaction_id").alias("matched_orders"),
                  F.sum("net_revenue").alias("matched_revenue")))

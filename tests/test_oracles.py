@@ -30,11 +30,13 @@ def _duck(raw_dir, sql):
     return con.execute(sql).fetchall()
 
 
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", TESTED_HERE)
-def test_report_matches_sql(spark, sf01, name):
-    df = LIBRARY_JOBS[name](spark, sf01)
+def test_report_matches_sql(spark, data_root, name, data):
+    raw_dir = f"{data_root}/{data}"
+    df = LIBRARY_JOBS[name](spark, raw_dir)
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-    want = sorted((tuple(_norm(v) for v in r) for r in _duck(sf01, ORACLES[name])), key=repr)
+    want = sorted((tuple(_norm(v) for v in r) for r in _duck(raw_dir, ORACLES[name])), key=repr)
     assert len(got) == len(want)
     mism = [(g, w) for g, w in zip(got, want) if g != w]
     assert not mism, mism[:3]
