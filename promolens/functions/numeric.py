@@ -11,17 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dec(col: Column | str, precision: int = 38, scale: int = 2) -> Column:
-    """Cast to ``decimal(precision, scale)``."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast(f"decimal({precision},{scale})")
-
-
-def narrow(col: Column, precision: int = 24, scale: int = 6) -> Column:
-    """Narrow a decimal so a following division keeps many fractional digits."""
-    return col.cast(f"decimal({precision},{scale})")
-
-
 def safe_div(num: Column, den: Column, num_scale: int = 6, den_scale: int = 6) -> Column:
     """``num / den`` as a decimal, NULL when ``den`` is 0 or NULL.
 

@@ -47,7 +47,7 @@ def strip_currency(col: Column | str) -> Column:
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 SLASH_MDY = r"^\d{2}/\d{2}/\d{4}\z"
 DASH_DMY = r"^\d{2}-\d{2}-\d{4}\z"
-DASH_MDY = DASH_DMY
+DASH_MDY = DASH_DMY  # the same shape, read month first for ad platforms
 SLASH_MDY_LOOSE = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 MONTH_NAME_DATE = r"^[A-Za-z]+ \d{1,2}, \d{4}\z"
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\z"

@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolens.functions.numeric import ratio
 
 def all_rows() -> Window:
     """Window over the whole (already aggregated, small) report."""
     return Window.partitionBy()
 
 
-def share_pct(col: str, digits: int = 1, precision: int = 18) -> Column:
-    """``col`` as a percentage of its total over all report rows."""
-    return ratio(F.col(col), F.sum(col).over(all_rows()), digits, times=100, out_precision=precision)
-
-
 def rank_desc_nulls_first(col: Column | str, partition: list[str] | None = None) -> Column:
     """Rank descending with NULLs first and ties sharing (database default order)."""
     c = F.col(col) if isinstance(col, str) else col
@@ -30,15 +24,6 @@ def rank_desc_nulls_last(col: Column | str, partition: list[str] | None = None)
     return F.rank().over(w).cast("int")
 
 
-def conform(df: DataFrame, ddl: str) -> DataFrame:
-    """Project ``df`` onto the columns and types of a ``name type, ...`` DDL string."""
-    cols = []
-    for part in ddl.split(","):
-        name, typ = part.strip().split(" ", 1)
-        cols.append(F.col(name).cast(typ).alias(name))
-    return df.select(cols)
-
-
 def stack_rows(df: DataFrame, names: list[str], rows: list[list[Column]],
                keep: list[str] | None = None) -> DataFrame:
     """Turn each row of ``df`` into ``len(rows)`` rows with columns ``names``."""

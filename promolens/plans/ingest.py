@@ -12,7 +12,6 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolens.functions.numeric import rnd
 from promolens.functions.parse import (
     ad_day, blank_to_null, email_send_date, is_true_flag, plain_date, strip_currency,
     title_case, to_count, to_money, to_number)

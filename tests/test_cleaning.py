@@ -5,7 +5,6 @@ from importlib import resources
 from decimal import Decimal
 
 import duckdb
-import pytest
 
 from promolens.plans import ingest
 from promolens.plans.inputs import clean_tables
