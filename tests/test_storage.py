@@ -50,3 +50,15 @@ def test_clustered_layout_prunes_by_month(spark, data_root):
     cust = out.select("customer_id").first()[0]
     assert out.filter(F.col("customer_id") == cust).count() == \
         out.where(F.col("customer_id").eqNullSafe(cust)).count()
+
+
+def test_clustered_write_splits_a_hot_customer_month(spark, data_root):
+    base = _base(spark)
+    out = refresh.write_clustered_transactions(spark, f"{data_root}/sf0.01", base=base,
+                                               buckets=400, rows_per_file=100)
+    per_key = out.groupBy("transaction_month", "customer_id").count().orderBy(F.desc("count")).first()
+    assert per_key["count"] > 100
+    hot = out.filter((F.col("transaction_month") == per_key["transaction_month"])
+                     & (F.col("customer_id") == per_key["customer_id"]))
+    assert hot.select(F.input_file_name()).distinct().count() > 1
+    assert hot.count() == per_key["count"]
