@@ -16,10 +16,8 @@ from promolens.functions.ordering import purchase_order_key
 
 
 def _payload():
-    return F.struct(purchase_order_key().alias("k"), F.col("referral_source").alias("channel"),
-                    F.col("discount_applied").alias("discount"),
-                    F.col("order_value").alias("order_value"),
-                    F.col("transaction_date").alias("day"))
+    # The order key already carries the day, channel, order value and discount.
+    return purchase_order_key()
 
 
 def order_level(txn: DataFrame) -> DataFrame:
@@ -48,9 +46,11 @@ def _finish(per: DataFrame, with_orders: bool) -> DataFrame:
     return per.select(
         "customer_id", "purchases", *(["distinct_orders"] if with_orders else []),
         "ltv", "net_values", "items", "first_date", "last_date",
-        F.col("lo.channel").alias("first_channel"), F.col("hi.channel").alias("last_channel"),
-        F.col("lo.discount").alias("first_discount"), F.col("hi.discount").alias("latest_discount"),
-        F.col("lo.order_value").alias("first_order_value"), F.col("lo.day").alias("first_row_date"),
+        F.col("lo.referral_source").alias("first_channel"),
+        F.col("hi.referral_source").alias("last_channel"),
+        F.col("lo.discount_applied").alias("first_discount"),
+        F.col("hi.discount_applied").alias("latest_discount"),
+        F.col("lo.order_value").alias("first_order_value"), F.col("lo.d").alias("first_row_date"),
         "min_discount", "min_order_value", "total_discounts", "discounted_rows",
     )
 

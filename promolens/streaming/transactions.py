@@ -1,7 +1,7 @@
 """Structured Streaming over the purchase export.
 
-The raw export is read as a file stream with the all-text schema, one file
-per micro-batch in arrival order, and cleaned with the same expressions as
+The raw export is read as a file stream with the all-text schema, files in
+arrival order, and cleaned with the same expressions as
 the batch ingest. Progress lives in a checkpoint under the shared checkpoint
 folder, so a stopped job resumes where it left off.
 
@@ -28,8 +28,12 @@ from promolens.sources.storage import is_directory, job_dir, list_committed
 TXN = "staging_customer_transactions"
 
 
-def raw_transaction_stream(spark: SparkSession, raw_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The raw purchase export as a stream of appended files, all columns text."""
+def raw_transaction_stream(spark: SparkSession, raw_dir: str, files_per_batch: int = 64) -> DataFrame:
+    """The raw purchase export as a stream of appended files, all columns text.
+
+    Files are taken in arrival order, up to ``files_per_batch`` per
+    micro-batch, so a large backlog is consumed in a few batches.
+    """
     path = table_path(raw_dir, TXN)
     reader = spark.readStream.schema(raw_schema(TXN)).option("maxFilesPerTrigger", files_per_batch)
     if is_directory(spark, path):
