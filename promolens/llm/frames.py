@@ -20,3 +20,8 @@ def small_side(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
     """Compute a narrow join side and broadcast it if it has at most ``rows`` rows; beyond that Spark joins by shuffle."""
     df = saved(df)
     return F.broadcast(df) if df.count() <= rows else df
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal few small rows to as many tasks as shuffles have, before a step that multiplies them."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from promolens.llm.frames import saved
+from promolens.llm.frames import saved, small_side, spread
 from promolens.llm.graph import components
 
 BITS = 64
-PARTS = 3
+PARTS = 2
 #: Fingerprints whose bits are compared to choose parts and tolerances.
 SAMPLE = 4000
 WORDS_AT_ONCE = 1 << 16
@@ -127,7 +127,7 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
             "fingerprint", "part", "probe.own", F.col("kept").bitwiseXOR(F.col("probe.flip")).alias("value"))
         rows = found if rows is None else rows.union(found)
     shared = rows.groupBy("part", "value").agg(F.count("*").alias("n"), F.max("own").alias("own")).where("n > 1 and own")
-    candidates = rows.join(shared, ["part", "value"], "left_semi").select("fingerprint").distinct()
+    candidates = rows.join(small_side(shared.select("part", "value")), ["part", "value"], "left_semi").select("fingerprint").distinct()
 
     inner, outer = max_bits // 2, (max_bits + 1) // 2
     reach = F.array(*(F.struct(F.lit(m).alias("flip"), F.lit(k <= inner).alias("near"))
@@ -150,7 +150,7 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     id and text columns are read, whatever else the table holds.
     """
     prints = saved(fingerprints(docs, id_col, text_col, width))
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min("id").alias("first")))
+    distinct = saved(spread(prints.groupBy("fingerprint").agg(F.min("id").alias("first")), "fingerprint"))
     groups = components(near_links(distinct.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
     grouped = saved(distinct.join(groups, "fingerprint", "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
     named = grouped.join(grouped.groupBy("root").agg(F.min("first").alias("component_id")), "root")
