@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promolens.llm.chunks import repeated_chunks
 from promolens.llm.decontaminate import find_benchmark_items
 from promolens.llm.langid import fit_languages, identify_languages
 from promolens.llm.mixing import mix_sources, word_count
@@ -53,3 +54,10 @@ def benchmark_quotes(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Documents that quote a benchmark item, with the item, the place and the number of edits."""
     found = find_benchmark_items(_table(spark, corpus_dir, "documents"), _table(spark, corpus_dir, "benchmark"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Documents that share chunks of text with others or repeat their own, with the bytes to remove so that one copy stays."""
+    found = repeated_chunks(_table(spark, corpus_dir, "documents"))
+    size = lambda spans: F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(F.col("id").alias("doc_id"), size("repeated").alias("n_repeated"), size("removed").alias("n_removed"), "repeated", "removed")

@@ -67,3 +67,24 @@ def mixed(values: np.ndarray) -> np.ndarray:
     values = values ^ (values >> np.uint64(32))
     values = values * np.uint64(0xD6E8FEB86659FD93)
     return values ^ (values >> np.uint64(32))
+
+
+_LETTERS = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_VALUES = np.random.default_rng(11).integers(0, 1 << 63, (32, 256), np.uint64).ravel()
+
+
+def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hash of every word in a block of texts, ASCII case aside, and the text it stands in.
+
+    Words are runs of ASCII letters and digits and of non-ASCII characters.
+    """
+    at = np.flatnonzero(_LETTERS[data])
+    first = np.diff(at, prepend=-2) > 1
+    first[np.searchsorted(at, offsets[:-1][offsets[:-1] <= (at[-1] if len(at) else -1)])] = True
+    starts = np.flatnonzero(first)
+    if not len(starts):
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    place = np.arange(len(at)) - np.repeat(starts, np.diff(np.append(starts, len(at))))
+    hashes = np.add.reduceat(_VALUES[(place & 31) << 8 | _LOWER[data[at]]], starts)
+    return mixed(hashes), np.searchsorted(offsets, at[starts], "right") - 1
