@@ -23,7 +23,7 @@ REACH = 32
 #: A cut where the leading bits are zero; the least and the greatest chunk in bytes (a text's last chunk may be shorter).
 CUT_BITS, LEAST, MOST = 5, 32, 128
 #: Bytes of adjoining repeated chunks that make a passage; shorter repeats are phrases, not copies.
-PASSAGE = 128
+PASSAGE = 96
 
 
 def cuts(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,11 @@ from promolens.llm.chunks import repeated_chunks
 from promolens.llm.decontaminate import find_benchmark_items
 from promolens.llm.langid import fit_languages, identify_languages
 from promolens.llm.mixing import mix_sources, word_count
+from promolens.llm.neighbours import near_vectors
 from promolens.llm.secrets import all_secrets, known_secrets, listed, random_strings
 from promolens.llm.simhash import simhash_groups
+from promolens.llm.warc import read_archives, write_archives
+from promolens.sources.storage import checkpoint_base
 
 
 def _table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -61,3 +66,17 @@ def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     found = repeated_chunks(_table(spark, corpus_dir, "documents"))
     size = lambda spans: F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select(F.col("id").alias("doc_id"), size("repeated").alias("n_repeated"), size("removed").alias("n_removed"), "repeated", "removed")
+
+
+def near_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Embeddings with a cosine of 0.9 or more: number of links, group, and whether the vector stays when groups are thinned to one."""
+    found = near_vectors(_table(spark, corpus_dir, "embeddings"), least=0.9)
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder, read them back and list the records."""
+    archives = write_archives(_table(spark, corpus_dir, "pages"), f"{checkpoint_base(spark)}/warc-{uuid.uuid4().hex}")
+    page = lambda c: F.regexp_extract(c, "[0-9-]+$", 0).cast("long")
+    return read_archives(archives).select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                                          F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"))
