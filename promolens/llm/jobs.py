@@ -14,6 +14,7 @@ from promolens.llm.mixing import mix_sources, word_count
 from promolens.llm.neighbours import near_vectors
 from promolens.llm.secrets import all_secrets, known_secrets, listed, random_strings
 from promolens.llm.simhash import simhash_groups
+from promolens.llm.substrings import remove_repeats
 from promolens.llm.warc import read_archives, write_archives
 from promolens.sources.storage import checkpoint_base
 
@@ -80,3 +81,11 @@ def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     page = lambda c: F.regexp_extract(c, "[0-9-]+$", 0).cast("long")
     return read_archives(archives).select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                                           F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"))
+
+
+def texts_without_repeats(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once, as sizes and a digest."""
+    found = remove_repeats(_table(spark, corpus_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
