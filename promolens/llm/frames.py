@@ -17,11 +17,19 @@ def saved(df: DataFrame) -> DataFrame:
 
 
 def small_side(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
-    """Compute a narrow join side and broadcast it if it has at most ``rows`` rows; beyond that Spark joins by shuffle."""
-    df = saved(df)
+    """Compute a narrow join side and broadcast it if it has at most ``rows`` rows.
+
+    Beyond that Spark joins by shuffle. The rows are dealt out evenly first, so
+    both sides of that join are shuffled for it and Spark can split hot keys.
+    """
+    df = saved(df.repartition(_tasks(df)))
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Deal few small rows to as many tasks as shuffles have, before a step that multiplies them."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return df.repartition(_tasks(df), key)

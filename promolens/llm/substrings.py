@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from promolens.llm.frames import saved
-from promolens.llm.texts import mixed, text_blocks, window_sums
+from promolens.llm.frames import saved, small_side
+from promolens.llm.texts import mixed, packed, text_blocks, unpacked_blocks, window_sums
 
 LENGTH, RUN = 200, 64
 #: Windows that can share a minimiser; also the place of the minimiser in an aligned segment, counted from 1.
@@ -80,11 +80,16 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(key), pa.array(digest.view(np.int64))], ["id", "at", "n", "key", "digest"])
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch.column(0), *packed(batch.column(1))], ["id", "packed", "size"])
+
+
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bytes of the wanted segments, with the minimiser always at the same place and zeros around."""
     for batch in batches:
-        for row, offsets, data in text_blocks(batch.column(0)):
-            wanted = batch.column(1).slice(row, len(offsets) - 1)
+        for row, offsets, data in unpacked_blocks(batch.column(0), batch.column(1)):
+            wanted = batch.column(2).slice(row, len(offsets) - 1)
             part = wanted.flatten()
             text = np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets.to_numpy()))
             at = part.field("at").to_numpy() + offsets[text]
@@ -191,9 +196,9 @@ def _groups(key: np.ndarray, salt: np.ndarray, size: int) -> Iterator[tuple[int,
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     for batch in batches:
-        for row, offsets, data in text_blocks(batch.column(1)):
+        for row, offsets, data in unpacked_blocks(batch.column(1), batch.column(2)):
             kept, spans, raw = [], [], data.tobytes()
-            for base, end, found in zip(offsets.tolist(), offsets[1:].tolist(), batch.column(2).slice(row, len(offsets) - 1)):
+            for base, end, found in zip(offsets.tolist(), offsets[1:].tolist(), batch.column(3).slice(row, len(offsets) - 1)):
                 runs: list[list[int]] = []
                 pairs = found.values if found.is_valid else None
                 for start, stop in sorted(zip(*(pairs.field(c).to_pylist() for c in ("start", "end")))) if pairs else ():
@@ -220,14 +225,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     every = docs.mapInArrow(_cut, "id long, at int, n short, key long, digest long")
     shared = every.groupBy("key").agg(F.count("*").alias("all"), (F.min("digest") != F.max("digest")).alias("differ")).where("all > 1").drop("all")
-    rows = saved(every.join(shared, "key"))
+    rows = saved(every.join(small_side(shared), "key"))
+    texts = docs.mapInArrow(_pack, "id long, packed binary, size long")
 
     kinds = rows.where("differ").groupBy("key", "digest").agg(
         F.min(F.struct("id", "at", "n")).alias("one"), (F.count("*") > 1).alias("copied"))
     kinds = saved(kinds)
     parts = kinds.groupBy("key").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
     wanted = kinds.join(parts, "key").groupBy(F.col("one.id").alias("id")).agg(F.collect_list(F.struct("key", "digest", "one.at", "one.n", "copied", "parts")).alias("wanted"))
-    aligned = docs.join(wanted, "id").select("text", "wanted").mapInArrow(
+    aligned = texts.join(wanted, "id").select("packed", "size", "wanted").mapInArrow(
         _aligned, "key long, digest long, n short, copied boolean, parts int, first short, text binary")
     aligned = aligned.withColumn("salt", F.pmod("digest", F.col("parts")).cast("int"))
     compared = saved(aligned.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key", "salt").sortWithinPartitions("key", "salt").mapInArrow(
@@ -239,6 +245,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ranges = partly.union(copied).groupBy("key", "digest").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     span = lambda low, high: F.struct((F.col("at") + low).alias("start"), (F.col("at") + high + LENGTH).alias("end"))
     spans = rows.where("not differ").select("id", span(F.lit(0), F.col("n") - 1).alias("span")).union(
-        rows.where("differ").join(ranges, ["key", "digest"]).select("id", span(F.col("low"), F.col("high"))))
+        rows.where("differ").join(small_side(ranges), ["key", "digest"]).select("id", span(F.col("low"), F.col("high"))))
     found = spans.groupBy("id").agg(F.collect_list("span").alias("spans"))
-    return docs.join(found, "id", "left").mapInArrow(_kept, "id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary")
+    return texts.join(found, "id", "left").mapInArrow(_kept, "id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary")

@@ -36,6 +36,28 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         row = stop
 
 
+def packed(column: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The texts compressed one by one, and their sizes in bytes, for steps that shuffle whole texts."""
+    codec = pa.Codec("zstd", 3)
+    parts, sizes = [], []
+    for _, offsets, data in text_blocks(column):
+        raw, ends = data.tobytes(), offsets.tolist()
+        parts += [codec.compress(raw[a:b], asbytes=True) for a, b in zip(ends, ends[1:])]
+        sizes.append(np.diff(offsets))
+    return pa.array(parts, pa.binary()), pa.array(np.concatenate(sizes) if sizes else [], pa.int64())
+
+
+def unpacked_blocks(parts: pa.Array, sizes: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Like ``text_blocks``, of texts that ``packed`` compressed."""
+    codec, ends = pa.Codec("zstd"), np.append(0, np.cumsum(sizes.to_numpy()))
+    row = 0
+    while row < len(parts):
+        stop = max(row + 1, int(np.searchsorted(ends, ends[row] + limit, "right")) - 1)
+        texts = (codec.decompress(parts[k].as_buffer(), int(ends[k + 1] - ends[k]), asbytes=True) for k in range(row, stop))
+        yield row, ends[row:stop + 1] - ends[row], np.frombuffer(b"".join(texts), np.uint8)
+        row = stop
+
+
 def window_sums(values: np.ndarray, factor: int, width: int) -> np.ndarray:
     """Rolling polynomial sums: ``sum(values[i + j] * factor ** (width - 1 - j))`` per start ``i``.
 
