@@ -16,13 +16,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_side(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
-    """Compute a narrow join side and broadcast it if it has at most ``rows`` rows.
+def join_side(df: DataFrame) -> DataFrame:
+    """Compute a join side and deal its rows out evenly.
 
-    Beyond that Spark joins by shuffle. The rows are dealt out evenly first, so
-    both sides of that join are shuffled for it and Spark can split hot keys.
+    Both sides of the join are then shuffled for it, and only then can Spark
+    split hot keys.
     """
-    df = saved(df.repartition(_tasks(df)))
+    return saved(df.repartition(_tasks(df)))
+
+
+def small_side(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
+    """Compute a narrow join side and broadcast it if it has at most ``rows`` rows; beyond that Spark joins by shuffle."""
+    df = join_side(df)
     return F.broadcast(df) if df.count() <= rows else df
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from promolens.llm.frames import saved, small_side
+from promolens.llm.frames import join_side, saved
 from promolens.llm.texts import mixed, packed, text_blocks, unpacked_blocks, window_sums
 
 LENGTH, RUN = 200, 64
@@ -225,7 +225,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     every = docs.mapInArrow(_cut, "id long, at int, n short, key long, digest long")
     shared = every.groupBy("key").agg(F.count("*").alias("all"), (F.min("digest") != F.max("digest")).alias("differ")).where("all > 1").drop("all")
-    rows = saved(every.join(small_side(shared), "key"))
+    rows = saved(every.join(join_side(shared), "key"))
     texts = docs.mapInArrow(_pack, "id long, packed binary, size long")
 
     kinds = rows.where("differ").groupBy("key", "digest").agg(
@@ -245,6 +245,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ranges = partly.union(copied).groupBy("key", "digest").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     span = lambda low, high: F.struct((F.col("at") + low).alias("start"), (F.col("at") + high + LENGTH).alias("end"))
     spans = rows.where("not differ").select("id", span(F.lit(0), F.col("n") - 1).alias("span")).union(
-        rows.where("differ").join(small_side(ranges), ["key", "digest"]).select("id", span(F.col("low"), F.col("high"))))
+        rows.where("differ").join(join_side(ranges), ["key", "digest"]).select("id", span(F.col("low"), F.col("high"))))
     found = spans.groupBy("id").agg(F.collect_list("span").alias("spans"))
     return texts.join(found, "id", "left").mapInArrow(_kept, "id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary")
