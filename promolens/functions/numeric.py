@@ -23,16 +23,18 @@ def safe_div(num: Column, den: Column, num_scale: int = 6, den_scale: int = 6) -
 
 
 def ratio(num: Column, den: Column, digits: int, times: int = 1,
-          out_precision: int = 38) -> Column:
+          out_precision: int = 38, scale: int = 6) -> Column:
     """Round ``num * times / den`` half away from zero to ``digits`` decimals.
 
     NULL when the denominator is zero or NULL. Returned as
-    ``decimal(out_precision, digits)``.
+    ``decimal(out_precision, digits)``. Both sides keep ``scale`` decimals:
+    money and counts are exact with 6, quotients such as means need 12.
     """
-    n = num.cast("decimal(24,6)")
+    kind = f"decimal({18 + scale if scale == 6 else 14 + scale},{scale})"
+    n = num.cast(kind)
     if times != 1:
-        n = (n * F.lit(times)).cast("decimal(24,6)")
-    d = den.cast("decimal(24,6)")
+        n = (n * F.lit(times)).cast(kind)
+    d = den.cast(kind)
     return F.round(F.when(d != 0, n / d), digits).cast(f"decimal({out_precision},{digits})")
 
 
@@ -43,7 +45,7 @@ def rnd(col: Column, digits: int, out_precision: int = 38) -> Column:
 
 def mean(col: Column) -> Column:
     """Exact mean of a decimal column as sum/count (NULLs skipped)."""
-    return safe_div(F.sum(col), F.count(col).cast("decimal(20,0)"), num_scale=6, den_scale=0)
+    return F.when(F.count(col) > 0, F.sum(col).cast("decimal(38,12)") / F.count(col).cast("decimal(20,0)"))
 
 
 def roi(revenue: Column, spend: Column) -> Column:

@@ -48,7 +48,6 @@ ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 SLASH_MDY = r"^\d{2}/\d{2}/\d{4}\z"
 DASH_DMY = r"^\d{2}-\d{2}-\d{4}\z"
 DASH_MDY = DASH_DMY  # the same shape, read month first for ad platforms
-SLASH_MDY_LOOSE = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 MONTH_NAME_DATE = r"^[A-Za-z]+ \d{1,2}, \d{4}\z"
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\z"
 
@@ -82,14 +81,14 @@ def plain_date(col: Column | str) -> Column:
     """A general date reading with surrounding blanks ignored.
 
     Accepts ISO days, ISO days followed by a time of day (dropped), US
-    month-first days with slashes and English ``Month D, YYYY``; anything
+    month-first days with slashes (two digits each) and English ``Month D, YYYY``; anything
     else, or an impossible day, gives NULL.
     """
     t = F.trim(_c(col))
     return (
         F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
         .when(t.rlike(ISO_DATETIME), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
-        .when(t.rlike(SLASH_MDY_LOOSE), F.try_to_date(t, "M/d/yyyy"))
+        .when(t.rlike(SLASH_MDY), F.try_to_date(t, "MM/dd/yyyy"))
         .when(t.rlike(MONTH_NAME_DATE), F.try_to_date(t, "MMMM d, yyyy"))
     )
 

@@ -136,7 +136,7 @@ SELECT 'staging_social_media_organic' AS table_name, 'post_date' AS column_name,
     COUNT(*) FILTER (WHERE post_date IS NULL)::BIGINT AS null_values,
     COUNT(*) FILTER (WHERE TRIM(post_date) = '')::BIGINT AS blank_values,
     COUNT(*) FILTER (WHERE TRIM(post_date) <> '' AND post_date <> TRIM(post_date))::BIGINT AS padded_values,
-    (COUNT(*) FILTER (WHERE TRIM(post_date) <> '' AND (CASE WHEN regexp_full_match(TRIM(post_date), '\d{4}-\d{2}-\d{2}') THEN TRY_STRPTIME(TRIM(post_date), '%Y-%m-%d')::DATE WHEN regexp_full_match(TRIM(post_date), '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?') THEN TRY_STRPTIME(SUBSTRING(TRIM(post_date), 1, 10), '%Y-%m-%d')::DATE WHEN regexp_full_match(TRIM(post_date), '\d{1,2}/\d{1,2}/\d{4}') THEN TRY_STRPTIME(TRIM(post_date), '%m/%d/%Y')::DATE WHEN regexp_full_match(TRIM(post_date), '[A-Za-z]+ \d{1,2}, \d{4}') THEN TRY_STRPTIME(TRIM(post_date), '%B %d, %Y')::DATE END) IS NULL))::BIGINT AS unparseable_values, (0)::BIGINT AS invalid_values
+    (COUNT(*) FILTER (WHERE TRIM(post_date) <> '' AND (CASE WHEN regexp_full_match(TRIM(post_date), '\d{4}-\d{2}-\d{2}') THEN TRY_STRPTIME(TRIM(post_date), '%Y-%m-%d')::DATE WHEN regexp_full_match(TRIM(post_date), '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?') THEN TRY_STRPTIME(SUBSTRING(TRIM(post_date), 1, 10), '%Y-%m-%d')::DATE WHEN regexp_full_match(TRIM(post_date), '\d{2}/\d{2}/\d{4}') THEN TRY_STRPTIME(TRIM(post_date), '%m/%d/%Y')::DATE WHEN regexp_full_match(TRIM(post_date), '[A-Za-z]+ \d{1,2}, \d{4}') THEN TRY_STRPTIME(TRIM(post_date), '%B %d, %Y')::DATE END) IS NULL))::BIGINT AS unparseable_values, (0)::BIGINT AS invalid_values
 FROM staging_social_media_organic
 UNION ALL
 SELECT 'staging_social_media_organic' AS table_name, 'platform' AS column_name, COUNT(*)::BIGINT AS rows,
@@ -213,7 +213,7 @@ SELECT 'staging_customer_transactions' AS table_name, 'transaction_date' AS colu
     COUNT(*) FILTER (WHERE transaction_date IS NULL)::BIGINT AS null_values,
     COUNT(*) FILTER (WHERE TRIM(transaction_date) = '')::BIGINT AS blank_values,
     COUNT(*) FILTER (WHERE TRIM(transaction_date) <> '' AND transaction_date <> TRIM(transaction_date))::BIGINT AS padded_values,
-    (COUNT(*) FILTER (WHERE TRIM(transaction_date) <> '' AND (CASE WHEN regexp_full_match(TRIM(transaction_date), '\d{4}-\d{2}-\d{2}') THEN TRY_STRPTIME(TRIM(transaction_date), '%Y-%m-%d')::DATE WHEN regexp_full_match(TRIM(transaction_date), '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?') THEN TRY_STRPTIME(SUBSTRING(TRIM(transaction_date), 1, 10), '%Y-%m-%d')::DATE WHEN regexp_full_match(TRIM(transaction_date), '\d{1,2}/\d{1,2}/\d{4}') THEN TRY_STRPTIME(TRIM(transaction_date), '%m/%d/%Y')::DATE WHEN regexp_full_match(TRIM(transaction_date), '[A-Za-z]+ \d{1,2}, \d{4}') THEN TRY_STRPTIME(TRIM(transaction_date), '%B %d, %Y')::DATE END) IS NULL))::BIGINT AS unparseable_values, (0)::BIGINT AS invalid_values
+    (COUNT(*) FILTER (WHERE TRIM(transaction_date) <> '' AND (CASE WHEN regexp_full_match(TRIM(transaction_date), '\d{4}-\d{2}-\d{2}') THEN TRY_STRPTIME(TRIM(transaction_date), '%Y-%m-%d')::DATE WHEN regexp_full_match(TRIM(transaction_date), '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?') THEN TRY_STRPTIME(SUBSTRING(TRIM(transaction_date), 1, 10), '%Y-%m-%d')::DATE WHEN regexp_full_match(TRIM(transaction_date), '\d{2}/\d{2}/\d{4}') THEN TRY_STRPTIME(TRIM(transaction_date), '%m/%d/%Y')::DATE WHEN regexp_full_match(TRIM(transaction_date), '[A-Za-z]+ \d{1,2}, \d{4}') THEN TRY_STRPTIME(TRIM(transaction_date), '%B %d, %Y')::DATE END) IS NULL))::BIGINT AS unparseable_values, (0)::BIGINT AS invalid_values
 FROM staging_customer_transactions
 UNION ALL
 SELECT 'staging_customer_transactions' AS table_name, 'order_value' AS column_name, COUNT(*)::BIGINT AS rows,
@@ -262,7 +262,7 @@ SELECT 'staging_customer_master' AS table_name, 'signup_date' AS column_name, CO
     COUNT(*) FILTER (WHERE signup_date IS NULL)::BIGINT AS null_values,
     COUNT(*) FILTER (WHERE TRIM(signup_date) = '')::BIGINT AS blank_values,
     COUNT(*) FILTER (WHERE TRIM(signup_date) <> '' AND signup_date <> TRIM(signup_date))::BIGINT AS padded_values,
-    (COUNT(*) FILTER (WHERE TRIM(signup_date) <> '' AND (CASE WHEN regexp_full_match(TRIM(signup_date), '\d{4}-\d{2}-\d{2}') THEN TRY_STRPTIME(TRIM(signup_date), '%Y-%m-%d')::DATE WHEN regexp_full_match(TRIM(signup_date), '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?') THEN TRY_STRPTIME(SUBSTRING(TRIM(signup_date), 1, 10), '%Y-%m-%d')::DATE WHEN regexp_full_match(TRIM(signup_date), '\d{1,2}/\d{1,2}/\d{4}') THEN TRY_STRPTIME(TRIM(signup_date), '%m/%d/%Y')::DATE WHEN regexp_full_match(TRIM(signup_date), '[A-Za-z]+ \d{1,2}, \d{4}') THEN TRY_STRPTIME(TRIM(signup_date), '%B %d, %Y')::DATE END) IS NULL))::BIGINT AS unparseable_values, (0)::BIGINT AS invalid_values
+    (COUNT(*) FILTER (WHERE TRIM(signup_date) <> '' AND (CASE WHEN regexp_full_match(TRIM(signup_date), '\d{4}-\d{2}-\d{2}') THEN TRY_STRPTIME(TRIM(signup_date), '%Y-%m-%d')::DATE WHEN regexp_full_match(TRIM(signup_date), '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?') THEN TRY_STRPTIME(SUBSTRING(TRIM(signup_date), 1, 10), '%Y-%m-%d')::DATE WHEN regexp_full_match(TRIM(signup_date), '\d{2}/\d{2}/\d{4}') THEN TRY_STRPTIME(TRIM(signup_date), '%m/%d/%Y')::DATE WHEN regexp_full_match(TRIM(signup_date), '[A-Za-z]+ \d{1,2}, \d{4}') THEN TRY_STRPTIME(TRIM(signup_date), '%B %d, %Y')::DATE END) IS NULL))::BIGINT AS unparseable_values, (0)::BIGINT AS invalid_values
 FROM staging_customer_master
 UNION ALL
 SELECT 'staging_customer_master' AS table_name, 'age' AS column_name, COUNT(*)::BIGINT AS rows,

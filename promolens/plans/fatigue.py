@@ -58,27 +58,29 @@ def email_frequency_response(txn: DataFrame, cust: DataFrame, email: DataFrame,
     revenue repeats once per send, and a customer's purchases in months
     without sends (or undated) merge into one group. ``corrected=True``
     groups by customer and purchase month and counts each purchase once.
+    Purchases are summed per customer and month before they meet the customer
+    table, so a hot account reaches that join as a few rows.
     """
-    known = txn.join(cust.select("customer_id"), "customer_id", "left_semi")
+    known = cust.select("customer_id")
     months = _email_months(email)
     if corrected:
-        dated = known.filter(F.col("transaction_date").isNotNull()) \
+        dated = txn.filter(F.col("transaction_date").isNotNull()) \
             .withColumn("m", F.trunc("transaction_date", "month"))
         per = dated.groupBy("customer_id", "m").agg(
             F.countDistinct("transaction_id").alias("purchases"),
             F.sum("net_revenue").alias("revenue"))
-        groups = per.join(months, "m", "left").select(
+        groups = per.join(known, "customer_id", "left_semi").join(months, "m", "left").select(
             "customer_id", F.coalesce(F.col("emails"), F.lit(0)).alias("emails"),
             "purchases", "revenue")
         return _tier_report(groups)
-    t = known.withColumn("pm", F.trunc("transaction_date", "month"))
+    t = txn.withColumn("pm", F.trunc("transaction_date", "month"))
     t = t.join(months, t["pm"] == months["m"], "left").select(
         "customer_id", "transaction_id", "net_revenue", "m", "sends", "emails")
     per = t.groupBy("customer_id", "m").agg(
         F.countDistinct("transaction_id").alias("purchases"),
         F.sum(F.col("net_revenue") * F.coalesce(F.col("sends"), F.lit(1))).alias("revenue"),
         F.max(F.coalesce(F.col("emails"), F.lit(0))).alias("emails"))
-    return _tier_report(per)
+    return _tier_report(per.join(known, "customer_id", "left_semi"))
 
 
 def onboarding_emails(cust: DataFrame, email: DataFrame, days: int = ONBOARDING_DAYS) -> DataFrame:

@@ -35,7 +35,7 @@ def email_spend_saturation(email: DataFrame, txn: DataFrame, corrected: bool = F
         rnd(F.col("avg_spend"), 2, 18).alias("avg_spend"),
         rnd(F.col("avg_revenue"), 2).alias("avg_revenue"),
         rnd(roas, 2).alias("avg_roas"),
-        ratio(F.col("avg_revenue") - F.col("avg_spend"), F.col("avg_spend"), 1, times=100)
+        ratio(F.col("avg_revenue") - F.col("avg_spend"), F.col("avg_spend"), 1, times=100, scale=12)
         .alias("avg_roi_pct"),
         ratio(F.col("sum_rev"), F.col("sum_cost"), 2).alias("total_roas"),
         rnd(roas - F.lag(roas).over(w), 2).alias("roas_change_from_previous_tier"))
@@ -59,6 +59,6 @@ def ad_spend_deciles(ads: DataFrame) -> DataFrame:
         "platform", F.col("spend_decile").cast("int"), F.col("days").cast("bigint").alias("days_in_decile"),
         rnd(F.col("s"), 2).alias("avg_daily_spend"), rnd(F.col("r"), 2).alias("avg_daily_revenue"),
         rnd(roas, 2).alias("avg_roas"),
-        ratio(F.col("r") - F.col("s"), F.col("s"), 1, times=100).alias("avg_roi_pct"),
+        ratio(F.col("r") - F.col("s"), F.col("s"), 1, times=100, scale=12).alias("avg_roi_pct"),
         first_match([(roas < prev, "Diminishing Returns"), (roas > prev, "Increasing Returns")],
                     "Stable Returns").alias("efficiency_trend"))

@@ -13,7 +13,7 @@ from promolens.sources.storage import read_table, warehouse, write_table
 
 
 def load_raw_exports(spark: SparkSession, csv_paths: dict[str, str],
-                     base: str | None = None, multi_line: bool = False) -> DataFrame:
+                     base: str | None = None, multi_line: bool = True) -> DataFrame:
     """Read each table's CSV export by position, store it as a raw table, return all rows.
 
     Empty quoted text stays empty text and an empty unquoted field is NULL.

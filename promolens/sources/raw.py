@@ -18,30 +18,19 @@ def table_path(base: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """Read one raw export stored as Parquet, projected onto its all-text schema.
-
-    Cleaning is CPU-heavy text parsing. When an export arrives as a few
-    large row groups, the scan yields fewer tasks than the cluster has
-    cores, so the rows are spread round-robin over the default parallelism
-    first. Large exports of many files already split finely and are left as
-    they are.
-    """
+    """Read one raw export stored as Parquet, projected onto its all-text schema."""
     df = spark.read.parquet(table_path(base, table))
-    df = df.select([F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[table]])
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return df.select([F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[table]])
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, table: str, multi_line: bool = True) -> DataFrame:
     """Read spreadsheet CSV exports of one raw table by column position.
 
     The header line is skipped and its names ignored; columns take the
     table's schema in file order. Values are read verbatim (no trimming), an
     empty quoted field stays empty text and an empty unquoted field is NULL.
-    Files are split across tasks; pass ``multi_line=True`` for exports with
-    line breaks inside quoted values (each file is then read by one task).
+    Quoted values may hold line breaks, so each file is read by one task; pass
+    ``multi_line=False`` to split large files that are known to have none.
     """
     return (
         spark.read.schema(raw_schema(table))

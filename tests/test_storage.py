@@ -5,7 +5,8 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from promolens.plans import refresh
+from promolens.plans import ingest, refresh
+from promolens.sources.raw import read_raw
 from promolens.sources.storage import read_table, write_table
 
 
@@ -46,19 +47,18 @@ def test_clustered_layout_prunes_by_month(spark, data_root):
     one = out.filter(F.col("transaction_month") == some)
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "transaction_month" in plan
-    assert one.count() == out.filter(F.col("transaction_month") == some).count() > 0
-    cust = out.select("customer_id").first()[0]
-    assert out.filter(F.col("customer_id") == cust).count() == \
-        out.where(F.col("customer_id").eqNullSafe(cust)).count()
+    clean = ingest.clean_transactions(read_raw(spark, f"{data_root}/sf0.001", "staging_customer_transactions"))
+    assert one.count() == clean.filter(F.date_format("transaction_date", "yyyy-MM") == some).count() > 0
+    assert out.drop("transaction_month").exceptAll(clean).isEmpty() and clean.exceptAll(out.drop("transaction_month")).isEmpty()
 
 
 def test_clustered_write_splits_a_hot_customer_month(spark, data_root):
     base = _base(spark)
     out = refresh.write_clustered_transactions(spark, f"{data_root}/sf0.01", base=base,
-                                               buckets=400, rows_per_file=100)
+                                               rows_per_file=500)
     per_key = out.groupBy("transaction_month", "customer_id").count().orderBy(F.desc("count")).first()
     assert per_key["count"] > 100
-    hot = out.filter((F.col("transaction_month") == per_key["transaction_month"])
+    hot = out.filter(F.col("transaction_month").eqNullSafe(per_key["transaction_month"])
                      & (F.col("customer_id") == per_key["customer_id"]))
     assert hot.select(F.input_file_name()).distinct().count() > 1
     assert hot.count() == per_key["count"]
