@@ -232,7 +232,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.min(F.struct("id", "at", "n")).alias("one"), (F.count("*") > 1).alias("copied"))
     kinds = saved(kinds)
     parts = kinds.groupBy("key").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
-    wanted = kinds.join(parts, "key").groupBy(F.col("one.id").alias("id")).agg(F.collect_list(F.struct("key", "digest", "one.at", "one.n", "copied", "parts")).alias("wanted"))
+    wanted = kinds.join(join_side(parts), "key").groupBy(F.col("one.id").alias("id")).agg(F.collect_list(F.struct("key", "digest", "one.at", "one.n", "copied", "parts")).alias("wanted"))
     aligned = texts.join(wanted, "id").select("packed", "size", "wanted").mapInArrow(
         _aligned, "key long, digest long, n short, copied boolean, parts int, first short, text binary")
     aligned = aligned.withColumn("salt", F.pmod("digest", F.col("parts")).cast("int"))
