@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.plans import (campaigns, channels, discounts, fatigue, journeys, profiles, refresh,
-                             saturation, segments, trends)
+from promolens.plans import (campaigns, channels, discounts, fatigue, journeys, products, profiles, refresh,
+                             retention, saturation, segments, trends)
 from promolens.plans.inputs import clean_tables, report_as_of
 from promolens.sources.raw import read_raw
 from promolens.sources.schemas import RAW_TABLES
@@ -46,6 +46,10 @@ def ingest_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
                                 as_of=report_as_of(spark))
 
 
+def ingest_order_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return refresh.ingest_order_lines(spark, raw_dir)
+
+
 def refresh_clean_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     return refresh.refresh_clean_tables(spark, raw_dir, as_of=report_as_of(spark))
 
@@ -167,6 +171,14 @@ def touch_count_value(spark: SparkSession, raw_dir: str, tables=None) -> DataFra
     return journeys.touch_count_value(_t(spark, raw_dir, tables).txn)
 
 
+def channel_touch_matrix(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
+    return retention.channel_touch_matrix(_t(spark, raw_dir, tables).txn)
+
+
+def second_purchase_timing(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
+    return retention.second_purchase_timing(_t(spark, raw_dir, tables).txn)
+
+
 # Campaigns -------------------------------------------------------------------
 
 def email_type_performance(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
@@ -206,6 +218,26 @@ def campaign_scorecard(spark: SparkSession, raw_dir: str, tables=None) -> DataFr
     return campaigns.campaign_scorecard(t.email, t.txn)
 
 
+def campaign_reference_coverage(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
+    t = _t(spark, raw_dir, tables)
+    return campaigns.campaign_reference_coverage(t.email, t.txn)
+
+
+def social_post_performance(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
+    return campaigns.social_post_performance(_t(spark, raw_dir, tables).social)
+
+
+# Products --------------------------------------------------------------------
+
+def product_mix_by_channel(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
+    t = _t(spark, raw_dir, tables)
+    return products.product_mix_by_channel(t.lines, t.txn)
+
+
+def products_bought_together(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
+    return products.products_bought_together(_t(spark, raw_dir, tables).lines)
+
+
 # Segments --------------------------------------------------------------------
 
 def segment_overview(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
@@ -258,6 +290,15 @@ def repeat_customer_rate(spark: SparkSession, raw_dir: str, tables=None) -> Data
     return segments.repeat_customer_rate(t.cust, t.txn)
 
 
+def segment_price_sensitivity(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
+    t = _t(spark, raw_dir, tables)
+    return segments.segment_price_sensitivity(t.cust, t.txn)
+
+
+def customer_ltv_deciles(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
+    return retention.customer_ltv_deciles(_t(spark, raw_dir, tables).txn)
+
+
 # Trends ----------------------------------------------------------------------
 
 def monthly_revenue_trend(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:

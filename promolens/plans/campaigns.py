@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from promolens.functions.numeric import mean, ratio, rnd, roi, safe_div
 from promolens.functions.tiers import first_match
-from promolens.plans.common import rank_desc_nulls_first, stack_rows
+from promolens.plans.common import rank_desc_nulls_first, rank_desc_nulls_last, stack_rows
 from promolens.plans.facts import campaign_match_stats
 
 
@@ -235,3 +235,37 @@ def campaign_scorecard(email: DataFrame, txn: DataFrame) -> DataFrame:
         spend_bucket(F.col("cost")).alias("spend_bucket"),
         c.cast("bigint").alias("sends_past_30_days"),
         F.when(c.isNotNull(), frequency_context(c)).alias("frequency_context"))
+
+
+def campaign_reference_coverage(email: DataFrame, txn: DataFrame) -> DataFrame:
+    """Per send, its matched purchases beside how many email purchases of its month name no campaign.
+
+    A high share without a reference means that the matched purchases of that
+    month's sends understate what they brought in.
+    """
+    month = F.trunc("transaction_date", "month")
+    months = (txn.where("referral_source = 'Email' and transaction_date is not null")
+              .groupBy(month.alias("send_month"))
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("campaign_reference").isNull()).alias("missing")))
+    sends = email.select("campaign_id", "send_date", F.trunc("send_date", "month").alias("send_month")).distinct()
+    dated = F.col("send_month").isNotNull()
+    return (sends.join(campaign_match_stats(txn), "campaign_id", "left").join(months, "send_month", "left").select(
+        "campaign_id", "send_date", "send_month", F.coalesce("matched_rows", F.lit(0)).alias("matched_purchases"),
+        F.when(dated, F.coalesce("n", F.lit(0))).alias("email_purchases"),
+        F.when(dated, F.coalesce("missing", F.lit(0))).alias("without_reference"),
+        ratio(F.col("missing"), F.col("n"), 1, times=100, out_precision=18).alias("without_reference_pct")))
+
+
+def social_post_performance(social: DataFrame) -> DataFrame:
+    """Reach, engagement and link clicks per platform and post type, ranked by engagement rate."""
+    def total(name):
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    g = social.groupBy("platform", "post_type").agg(
+        F.countDistinct("post_id").alias("posts"), total("impressions").alias("impressions"),
+        total("total_engagement").alias("engagement"), total("link_clicks").alias("link_clicks"))
+    shown = F.col("impressions")
+    return g.select(
+        "*", ratio(F.col("engagement"), shown, 2, times=100).alias("engagement_rate_pct"),
+        ratio(F.col("link_clicks"), shown, 2, times=100).alias("link_click_rate_pct"),
+        rank_desc_nulls_last(safe_div(F.col("engagement"), shown)).alias("engagement_rank"))

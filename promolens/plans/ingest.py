@@ -246,3 +246,19 @@ def type_customers(kept: DataFrame, as_of=None) -> DataFrame:
 def clean_customers(raw: DataFrame, as_of=None) -> DataFrame:
     """One typed record per customer with validated age, opt-in, tenure and age band."""
     return type_customers(dedup_customers(raw), as_of)
+
+
+def clean_order_lines(raw: DataFrame) -> DataFrame:
+    """Typed order lines, each distinct line once; lines without an order or product id are dropped.
+
+    Lines are dealt out by order before repeats are removed, so that basket and
+    product-mix plans go on by order without another shuffle.
+    """
+    lines = raw.select(
+        blank_to_null("transaction_id").alias("transaction_id"),
+        F.upper(blank_to_null("product_id")).alias("product_id"),
+        F.coalesce(title_case(blank_to_null("product_category")), F.lit("Unknown")).alias("product_category"),
+        to_count("quantity").alias("quantity"),
+        to_money("line_value").alias("line_value"),
+    )
+    return lines.dropna(subset=["transaction_id", "product_id"]).repartition("transaction_id").distinct()

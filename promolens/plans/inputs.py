@@ -1,4 +1,4 @@
-"""The five clean tables of one run, built lazily from the raw exports."""
+"""The clean tables of one run, built lazily from the raw exports."""
 
 from __future__ import annotations
 
@@ -63,6 +63,10 @@ class CleanTables:
         return self._get("cust", lambda: ingest.clean_customers(
             self.raw("staging_customer_master"), report_as_of(self.spark, self.as_of)))
 
+    @property
+    def lines(self) -> DataFrame:
+        return self._get("lines", lambda: ingest.clean_order_lines(self.raw("staging_order_lines")))
+
 
 def clean_tables(spark: SparkSession, raw_dir: str, as_of=None) -> CleanTables:
     return CleanTables(spark, raw_dir, as_of)

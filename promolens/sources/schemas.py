@@ -1,5 +1,5 @@
-"""Schemas of the five raw exports (all text, in file column order) and of
-the clean tables built from them."""
+"""Schemas of the raw exports (all text, in file column order) and of the
+clean tables built from them."""
 
 from __future__ import annotations
 
@@ -21,9 +21,12 @@ RAW_COLUMNS: dict[str, list[str]] = {
     "staging_customer_master": [
         "customer_id", "signup_date", "age", "state", "customer_segment", "email_opt_in",
         "lifetime_orders"],
+    "staging_order_lines": [
+        "transaction_id", "product_id", "product_category", "quantity", "line_value"],
 }
 
-RAW_TABLES = list(RAW_COLUMNS)
+# The five exports that every full refresh reads; order lines have their own job.
+RAW_TABLES = [t for t in RAW_COLUMNS if t != "staging_order_lines"]
 
 
 def raw_schema(table: str) -> StructType:

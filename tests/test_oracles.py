@@ -8,7 +8,7 @@ import pytest
 from promolens import jobs
 from promolens.oracles import oracle_queries
 from promolens.streaming import transactions as streams
-from promolens.sources.schemas import RAW_TABLES
+from promolens.sources.schemas import RAW_COLUMNS
 
 ORACLES = oracle_queries()
 LIBRARY_JOBS = {n: getattr(jobs, n, None) or getattr(streams, n, None) for n in ORACLES}
@@ -25,7 +25,7 @@ def _norm(v):
 
 def _duck(raw_dir, sql):
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in RAW_COLUMNS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{raw_dir}/{t}.parquet')")
     return con.execute(sql).fetchall()
 
