@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from promolens import jobs
-from promolens.plans import campaigns, channels, discounts, fatigue, journeys, saturation, trends
+from promolens.plans import campaigns, channels, discounts, fatigue, journeys, retention, saturation, trends
 from promolens.sources.schemas import CLEAN_DDL
 
 D = dt.date
@@ -229,3 +229,54 @@ def test_approx_quantiles_rank_error_and_order(spark, sf01):
             lo = sum(1 for x in vals if x < v)
             hi = sum(1 for x in vals if x <= v)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_budget_reports(spark):
+    email = clean(spark, "clean_email_campaigns", [dict(
+        campaign_id="C1", campaign_name="N", send_date=D(2024, 1, 1), cost=Decimal("100"))])
+    txn = clean(spark, "clean_customer_transactions", [txn_row("T1", "U", D(2024, 1, 2), "500", ref="C1")])
+    ads = clean(spark, "clean_paid_ads", [dict(
+        ad_id="A", ad_date=D(2024, 1, 1), platform="Facebook", spend=Decimal("200"), revenue=Decimal("300"))])
+    social = clean(spark, "clean_social_media_organic", [])
+
+    more = {r.channel: r for r in channels.budget_scenarios(email, ads, txn).collect()}
+    assert (more["Email"].scenario_50pct_increase_spend, more["Email"].scenario_50pct_increase_revenue) == (150, 375)
+    assert more["Email"].incremental_revenue_50pct == -125
+    assert (more["Paid Ads"].scenario_100pct_increase_spend, more["Paid Ads"].scenario_100pct_increase_revenue) == (400, 800)
+
+    less = {r.channel: r for r in channels.budget_cut_scenarios(email, ads, txn, cut_pct=20).collect()}
+    assert (less["Email"].spend_cut, less["Paid Ads"].spend_cut) == (0, 60)  # a fifth of 300, lowest return first
+    assert less["Paid Ads"].projected_revenue_after_cut == 210
+
+    actions = {r.channel: r.recommended_action for r in channels.channel_budget_actions(email, ads, social, txn).collect()}
+    assert actions["Email"].startswith("Increase") and actions["Paid Ads"].startswith("Optimize")
+
+    best = campaigns.scale_up_candidates(email, txn).collect()
+    assert [(r.conversions, r.roi_pct, r.recommended_new_budget, r.projected_revenue) for r in best] == [(1, 400, 150, 750)]
+
+
+def test_ad_spend_deciles_compare_with_the_next_lower_spend(spark):
+    ads = clean(spark, "clean_paid_ads", [dict(
+        ad_id=f"A{i}", ad_date=D(2024, 1, i), platform="Google", spend=Decimal(i), revenue=Decimal(10)) for i in range(1, 11)])
+    rows = sorted(saturation.ad_spend_deciles(ads).collect(), key=lambda r: r.spend_decile)
+    assert [r.avg_daily_spend for r in rows] == list(range(1, 11))
+    assert [r.efficiency_trend for r in rows] == ["Stable Returns"] + ["Diminishing Returns"] * 9
+
+
+def test_fatigue_needs_more_sends_and_falling_rates(spark):
+    rates = {1: (1, "50", "20"), 2: (2, "40", "10"), 3: (3, "45", "9"), 4: (1, "30", "5")}
+    email = clean(spark, "clean_email_campaigns", [dict(
+        campaign_id=f"C{m}{i}", send_date=D(2024, m, 1 + i), open_rate_pct=Decimal(o), click_through_rate_pct=Decimal(c))
+        for m, (n, o, c) in rates.items() for i in range(n)])
+    signals = [r.fatigue_indicator for r in sorted(fatigue.fatigue_signals(email).collect(), key=lambda r: r.month)]
+    assert [s.split(" ")[0] for s in signals] == ["Stable", "FATIGUE", "Healthy", "Stable"]
+
+
+@pytest.mark.parametrize("customers", [0, 3, 23])
+def test_value_deciles_differ_by_one_customer_at_most(spark, customers):
+    txn = clean(spark, "clean_customer_transactions",
+                [txn_row(f"T{i}", f"U{i:02}", D(2024, 1, 2), str(i // 2)) for i in range(customers)])
+    rows = sorted(retention.customer_ltv_deciles(txn).collect(), key=lambda r: r.ltv_decile)
+    assert [r.customers for r in rows] == {0: [], 3: [1] * 3, 23: [3] * 3 + [2] * 7}[customers]
+    means = [r.revenue / r.customers for r in rows]
+    assert means == sorted(means) and sum(r.revenue for r in rows) == sum(i // 2 for i in range(customers))
