@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.plans import (campaigns, channels, discounts, fatigue, journeys, products, profiles, refresh,
-                             retention, saturation, segments, trends)
+from promolens.plans import (campaigns, channels, churn, discounts, exposure, fatigue, journeys, products, profiles,
+                             refresh, retention, saturation, segments, trends)
 from promolens.plans.inputs import clean_tables, report_as_of
 from promolens.sources.raw import read_raw
 from promolens.sources.schemas import RAW_TABLES
@@ -83,6 +83,12 @@ def customer_360(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
     return profiles.customer_360(t.cust, t.txn, t.email, as_of=report_as_of(spark))
 
 
+def churn_risk_scores(spark: SparkSession, raw_dir: str, tables=None, score_date: str | None = None) -> DataFrame:
+    """Churn risk on ``score_date``; by default the last day whose outcome is known on the report day."""
+    day = score_date or churn.last_checkable_day(report_as_of(spark))
+    return churn.churn_risk_scores(_t(spark, raw_dir, tables).txn, day)
+
+
 # Channels --------------------------------------------------------------------
 
 def channel_scorecard(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
@@ -120,6 +126,21 @@ def budget_scenarios(spark: SparkSession, raw_dir: str, tables=None) -> DataFram
     return channels.budget_scenarios(t.email, t.ads, t.txn)
 
 
+def channel_budget_actions_corrected(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
+    t = _t(spark, raw_dir, tables)
+    return channels.channel_budget_actions(t.email, t.ads, t.social, t.txn, corrected=True)
+
+
+def channel_headroom_corrected(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
+    t = _t(spark, raw_dir, tables)
+    return channels.channel_headroom(t.email, t.ads, t.social, t.txn, corrected=True)
+
+
+def budget_scenarios_corrected(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
+    t = _t(spark, raw_dir, tables)
+    return channels.budget_scenarios(t.email, t.ads, t.txn, corrected=True)
+
+
 def budget_cut_scenarios(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
     t = _t(spark, raw_dir, tables)
     return channels.budget_cut_scenarios(t.email, t.ads, t.txn)
@@ -415,6 +436,11 @@ def fatigue_signals(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame
     return fatigue.fatigue_signals(_t(spark, raw_dir, tables).email)
 
 
+def email_exposure_lift(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
+    t = _t(spark, raw_dir, tables)
+    return exposure.email_exposure_lift(t.email, read_raw(spark, raw_dir, "staging_email_recipients"), t.cust, t.txn)
+
+
 # The analytical reports a full scheduled run stores, in run order.
 REPORTS = [
     "channel_scorecard", "channel_roi_ranking", "channel_budget_actions",

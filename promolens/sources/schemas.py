@@ -23,10 +23,11 @@ RAW_COLUMNS: dict[str, list[str]] = {
         "lifetime_orders"],
     "staging_order_lines": [
         "transaction_id", "product_id", "product_category", "quantity", "line_value"],
+    "staging_email_recipients": ["campaign_id", "customer_id"],
 }
 
-# The five exports that every full refresh reads; order lines have their own job.
-RAW_TABLES = [t for t in RAW_COLUMNS if t != "staging_order_lines"]
+# The five exports that every full refresh reads; order lines and email recipients have their own jobs.
+RAW_TABLES = [t for t in RAW_COLUMNS if t not in ("staging_order_lines", "staging_email_recipients")]
 
 
 def raw_schema(table: str) -> StructType:

@@ -1,13 +1,15 @@
 """Hand-worked report cases, laws and plan shapes."""
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from promolens import jobs
-from promolens.plans import campaigns, channels, discounts, fatigue, journeys, retention, saturation, trends
+from promolens.plans import campaigns, channels, churn, discounts, fatigue, ingest, journeys, retention, saturation, trends
+from promolens.sources.raw import read_raw
 from promolens.sources.schemas import CLEAN_DDL
 
 D = dt.date
@@ -255,6 +257,56 @@ def test_budget_reports(spark):
     assert [(r.conversions, r.roi_pct, r.recommended_new_budget, r.projected_revenue) for r in best] == [(1, 400, 150, 750)]
 
 
+def test_corrected_budget_reports_count_a_send_once(spark):
+    email = clean(spark, "clean_email_campaigns", [dict(
+        campaign_id="C1", campaign_name="N", send_date=D(2024, 1, 1), emails_sent=10, cost=Decimal("100"))])
+    txn = clean(spark, "clean_customer_transactions",
+                [txn_row(f"T{i}", f"U{i}", D(2024, 1, 2), "200", ref="C1") for i in range(4)])
+    ads, social = clean(spark, "clean_paid_ads", []), clean(spark, "clean_social_media_organic", [])
+
+    def email_row(df):
+        return {r.channel: r for r in df.collect()}["Email"]
+
+    for fixed, spend in ((False, 400), (True, 100)):
+        assert email_row(channels.budget_scenarios(email, ads, txn, corrected=fixed)).current_spend == spend
+        assert email_row(channels.channel_headroom(email, ads, social, txn, corrected=fixed)).current_spend == spend
+    assert email_row(channels.budget_cut_scenarios(email, ads, txn, cut_pct=20)).spend_cut == 20
+    actions = [email_row(channels.channel_budget_actions(email, ads, social, txn, corrected=c)).recommended_action for c in (False, True)]
+    assert [a.split(" ")[0] for a in actions] == ["Maintain", "Increase"]  # returns of 1 and of 7
+
+
+def test_churn_scores_use_nothing_after_their_day_and_beat_recency(spark, sf01):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    txn = ingest.clean_transactions(read_raw(spark, sf01, "staging_customer_transactions"))
+    scores = churn.churn_risk_scores(txn, "2024-10-03").checkpoint()
+    earlier = churn.churn_risk_scores(txn.where("transaction_date < '2024-10-03'"), "2024-10-03")
+    both = scores.join(earlier, ["customer_id", "purchases", "last_purchase_date"])
+    assert both.count() == scores.count() == earlier.count() == scores.where("churn_probability between 0 and 1").count()
+    assert both.where(F.abs(scores.churn_probability - earlier.churn_probability) > 1e-6).isEmpty()
+    known = churn.with_outcome(scores, txn, "2024-10-03").withColumn("last", -F.unix_date("last_purchase_date").cast("double"))
+    model, recency = (BinaryClassificationEvaluator(rawPredictionCol=c, labelCol="churned", numBins=0).evaluate(known)
+                      for c in ("churn_probability", "last"))
+    assert model >= recency
+
+
+def test_churn_scores_without_an_earlier_period(spark):
+    txn = clean(spark, "clean_customer_transactions", [
+        txn_row("T1", "U1", D(2024, 9, 1), "5"), txn_row("T1", "U1", D(2024, 9, 1), "5"),
+        txn_row("T2", "U2", D(2024, 10, 1), "5"), txn_row("T3", "U3", None, "5"), txn_row("T4", "U4", D(2024, 10, 3), "5")])
+    rows = {r.customer_id: r for r in churn.churn_risk_scores(txn, "2024-10-03").collect()}
+    assert set(rows) == {"U1", "U2"} and rows["U1"].purchases == 1
+    assert 0 < rows["U2"].churn_probability < rows["U1"].churn_probability < 1
+    assert churn.churn_risk_scores(txn.limit(0), "2024-10-03").isEmpty()
+
+
+def test_full_run_stores_every_report_and_repeats(spark, data_root):
+    base = f"{spark.sparkContext.getCheckpointDir()}/full-run-{uuid.uuid4().hex}"
+    runs = [{r.report: r.rows for r in jobs.full_refresh_and_reports(spark, f"{data_root}/sf0.001", base).collect()} for _ in range(2)]
+    assert runs[0] == runs[1] and set(runs[0]) == set(jobs.REPORTS)
+    assert runs[0]["channel_scorecard"] == 3
+
+
 def test_ad_spend_deciles_compare_with_the_next_lower_spend(spark):
     ads = clean(spark, "clean_paid_ads", [dict(
         ad_id=f"A{i}", ad_date=D(2024, 1, i), platform="Google", spend=Decimal(i), revenue=Decimal(10)) for i in range(1, 11)])
