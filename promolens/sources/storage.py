@@ -137,7 +137,7 @@ def write_partitioned_version(df: DataFrame, spark: SparkSession, base: str, nam
     """Write ``df`` as a new version holding only the partitions it contains.
 
     Readers combine, per partition value, the newest committed version that
-    holds it (``read_partition_versions``), so a merge rewrites only the
+    holds it (``partition_paths``), so a merge rewrites only the
     partitions it touches.
     """
     target = f"{base}/{name}/v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -145,9 +145,8 @@ def write_partitioned_version(df: DataFrame, spark: SparkSession, base: str, nam
     return target
 
 
-def read_partition_versions(spark: SparkSession, base: str, name: str, part_col: str,
-                            schema: str) -> DataFrame | None:
-    """Current rows of a table written by ``write_partitioned_version``."""
+def partition_paths(spark: SparkSession, base: str, name: str, part_col: str) -> dict[str, str]:
+    """The newest committed folder per partition value of a table written by ``write_partitioned_version``."""
     table_dir = f"{base}/{name}"
     latest: dict[str, str] = {}
     for v in _committed_versions(spark, table_dir):
@@ -155,7 +154,5 @@ def read_partition_versions(spark: SparkSession, base: str, name: str, part_col:
         for st in fs.listStatus(p):
             pname = st.getPath().getName()
             if st.isDirectory() and pname.startswith(part_col + "="):
-                latest[pname] = f"{table_dir}/{v}/{pname}"
-    if not latest:
-        return None
-    return spark.read.schema(schema).parquet(*sorted(latest.values()))
+                latest[pname.split("=", 1)[1]] = f"{table_dir}/{v}/{pname}"
+    return latest
