@@ -1,14 +1,12 @@
 """Find benchmark items quoted in documents, small edits included.
 
-A text window is compared with the items through the CGK embedding: a random
-walk copies a string into a longer one, repeating characters by coin flips that
-depend on position and character. Strings a few edits apart fall back into step,
-so their embeddings agree in most places and sampled places are good hash keys.
-Several walks with several samples each reach the recall asked for; an exact
-edit distance then decides.
-
-Windows are as long as the items; short items are hashed apart from long ones. A window is
-worth embedding only if it shares enough short character runs with the
+An item is cut into runs of ``GRAM`` bytes that don't overlap. An edit destroys
+one of them at most, so every quote within the edit limit keeps ``SPARE`` runs
+whole, wherever its edits lie and wherever in a text it starts. Their places in
+text and item differ by about the same amount, the place where the quote starts;
+an exact edit distance then decides.
+
+Texts are looked up only where they share enough runs of any offset with the
 benchmark: each edit destroys at most ``GRAM`` of an item's runs, so no quote
 within the edit limit is passed over.
 """
@@ -31,15 +29,10 @@ SPARE = 3
 FACTOR = 0x2C1B3C6D
 #: Share of an item's bytes that may be edited. Items under 400 bytes tolerate less, under 36 bytes they never match.
 MAX_EDITS = 0.08
-WALKS, SAMPLED, MOST_SAMPLES = 6, 4, 64
-#: Share of equal places that embeddings of a candidate pair have at least; unrelated texts agree in about a tenth.
-LEAST_ALIKE = 0.3
-RECALL = 0.95
 #: Benchmark text held by a task at once; a larger benchmark takes more passes over the documents.
 ITEM_BYTES = 2 << 20
-WINDOWS_AT_ONCE = 1 << 14
-#: Steps of a walk; it reads a window's first characters, about half as many.
-MOST_STEPS = 160
+#: Pairs of equal runs in texts and items that are compared at once, about.
+PAIRS_AT_ONCE = 1 << 21
 SCHEMA = "id long, item_id long, start int, end int, edits int"
 
 #: Lower case, and every white space a blank.
@@ -59,101 +52,57 @@ def grams_of(text: bytes) -> list[bytes]:
     return [text[k:k + GRAM] for k in range(len(text) - GRAM + 1)]
 
 
+def hashed_grams(data: np.ndarray) -> np.ndarray:
+    return window_sums(data.astype(np.uint32) + np.uint32(1), FACTOR, GRAM) * np.uint32(0x9E3779B1)
+
+
 @dataclass
 class LengthClass:
-    """Items hashed over walks of the same number of steps, shortest first."""
-
-    items: list[tuple[int, bytes]]
-    coins: np.ndarray
-    embedded: list[np.ndarray]
-    samples: np.ndarray
-    keys: list[tuple[np.ndarray, np.ndarray]]
-
-    @property
-    def shortest(self) -> int:
-        return len(self.items[0][1])
-
-    @property
-    def longest(self) -> int:
-        return len(self.items[-1][1])
-
-
-def embed(texts: np.ndarray, coins: np.ndarray) -> np.ndarray:
-    """CGK walk over the rows of a byte matrix: per step and row the byte under the pointer, which then moves by a coin."""
-    rows, at = np.arange(len(texts)), np.zeros(len(texts), np.int64)
-    out = np.empty((len(coins), len(texts)), np.uint8)
-    for step, coin in enumerate(coins):
-        out[step] = texts[rows, at]
-        at = np.minimum(at + coin[out[step]], texts.shape[1] - 1)
-    return out
-
-
-def sample_keys(embedded: np.ndarray, sample: np.ndarray) -> np.ndarray:
-    """One integer per column from its bytes at the sampled steps."""
-    return (embedded[sample].astype(np.int64) << (8 * np.arange(len(sample)))[:, None]).sum(axis=0)
-
-
-def _matrix(texts: list[bytes], width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(t[:width].ljust(width, b"\0") for t in texts), np.uint8).reshape(len(texts), width)
-
-
-def _edited(text: bytes, rng: np.random.Generator) -> bytes:
-    """The text after as many random edits as its length allows."""
-    out = bytearray(text)
-    for _ in range(edits_allowed(len(text))):
-        at, kind = rng.integers(len(out)), rng.integers(3)
-        out[at:at + int(kind > 0)] = bytes([rng.choice(out)]) * int(kind < 2)
-    return bytes(out)
-
-
-def length_class(items: list[tuple[int, bytes]]) -> LengthClass:
-    """Hash the items of one class, with as many samples as the recall takes on copies edited to the limit."""
-    rng = np.random.default_rng(len(items[0][1]))
-    steps, width = min(MOST_STEPS, 2 * len(items[0][1])), len(items[-1][1])
-    coins = rng.integers(0, 2, (WALKS, steps, 256), np.uint8)
-    samples = rng.integers(0, steps, (WALKS, MOST_SAMPLES, SAMPLED))
-    texts = [t for _, t in items]
-    plain, edited = _matrix(texts, width), _matrix([_edited(t, rng) for t in texts], width)
-    both = [(embed(plain, c), embed(edited, c)) for c in coins]
-    missed, used = np.ones(len(items), bool), 0
-    while used < MOST_SAMPLES and missed.mean() > 1 - RECALL:
-        for walk, (a, b) in enumerate(both):
-            alike = (a == b).mean(axis=0) >= LEAST_ALIKE
-            missed &= ~alike | (sample_keys(a, samples[walk, used]) != sample_keys(b, samples[walk, used]))
-        used += 1
-    keys = []
-    for walk, (a, _) in enumerate(both):
-        for sample in samples[walk, :used]:
-            found = sample_keys(a, sample)
-            order = np.argsort(found, kind="stable")
-            keys.append((found[order], order))
-    return LengthClass(items, coins, [a for a, _ in both], samples[:, :used], keys)
+    """Different items of similar length, shortest first, and their runs that don't overlap, ordered by hash."""
+
+    items: list[bytes]
+    most: np.ndarray
+    hashes: np.ndarray
+    owner: np.ndarray
+    place: np.ndarray
+
+
+def length_class(items: list[bytes]) -> LengthClass:
+    hashes = [hashed_grams(np.frombuffer(t, np.uint8))[::GRAM] for t in items]
+    owner = np.repeat(np.arange(len(items)), [len(h) for h in hashes])
+    place = np.concatenate([np.arange(len(h)) * GRAM for h in hashes])
+    hashes = np.concatenate(hashes)
+    order = np.argsort(hashes, kind="stable")
+    return LengthClass(items, np.array([edits_allowed(len(t)) for t in items]), hashes[order], owner[order], place[order])
 
 
 @dataclass
 class Benchmark:
     """A block of benchmark items, ready to be searched for."""
 
+    ids: dict[bytes, list[int]]
     classes: list[LengthClass]
     grams: np.ndarray
     shift: int
 
 
 def prepare(items: list[tuple[int, str]]) -> Benchmark:
-    """Index benchmark items by their length, grams and embeddings. Nulls and items too short to match are left out."""
-    plain = sorted(((i, PLAIN[np.frombuffer(t.encode("utf-8", "replace"), np.uint8)].tobytes()) for i, t in items if t), key=lambda x: (len(x[1]), x))
-    plain = [x for x in plain if edits_allowed(len(x[1])) >= 0]
-    groups: list[list[tuple[int, bytes]]] = []
-    for x in plain:
-        if not groups or 2 * len(groups[-1][0][1]) < min(len(x[1]), MOST_STEPS):
+    """Index benchmark items by their length and grams. Nulls and items too short to match are left out."""
+    ids: dict[bytes, list[int]] = {}
+    for i, t in items:
+        plain = PLAIN[np.frombuffer((t or "").encode("utf-8", "replace"), np.uint8)].tobytes()
+        if edits_allowed(len(plain)) >= 0:
+            ids.setdefault(plain, []).append(i)
+    groups: list[list[bytes]] = []
+    for t in sorted(ids, key=lambda t: (len(t), t)):
+        if not groups or 2 * len(groups[-1][0]) < len(t):
             groups.append([])
-        groups[-1].append(x)
-    size = sum(len(t) for _, t in plain)
-    shift = 32 - min(max(16, int(size).bit_length() + 5), 27)
+        groups[-1].append(t)
+    shift = 32 - min(max(16, sum(map(len, ids)).bit_length() + 5), 27)
     grams = np.zeros(1 << (32 - shift), bool)
-    for _, t in plain:
-        grams[window_sums(np.frombuffer(t, np.uint8).astype(np.uint32) + np.uint32(1), FACTOR, GRAM) * np.uint32(0x9E3779B1) >> np.uint32(shift)] = True
-    return Benchmark([length_class(g) for g in groups], grams, shift)
+    for t in ids:
+        grams[hashed_grams(np.frombuffer(t, np.uint8)) >> np.uint32(shift)] = True
+    return Benchmark(ids, [length_class(g) for g in groups], grams, shift)
 
 
 def best_match(item: bytes, text: bytes) -> tuple[int, int]:
@@ -175,57 +124,54 @@ def best_match(item: bytes, text: bytes) -> tuple[int, int]:
     return best
 
 
-def candidates(benchmark: Benchmark, offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[int, bytes, int, int]]:
-    """Item id and text, row, and position of windows that share a hash key with the item."""
-    grams = window_sums(data.astype(np.uint32) + np.uint32(1), FACTOR, GRAM) * np.uint32(0x9E3779B1) >> np.uint32(benchmark.shift)
-    hits = np.flatnonzero(benchmark.grams[grams])
+def candidates(benchmark: Benchmark, offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[bytes, int, list[int]]]:
+    """Item, row, and places in order where the item may start, give or take its edits."""
+    hashes = hashed_grams(data)
+    hits = np.flatnonzero(benchmark.grams[hashes >> np.uint32(benchmark.shift)])
     hits = hits[offsets[np.searchsorted(offsets, hits, "right")] - hits >= GRAM]
     for group in benchmark.classes:
-        needed = min(kept_grams(len(t)) for _, t in group.items)
-        reach = group.longest + edits_allowed(group.longest) - GRAM + 1
+        needed, longest = min(kept_grams(len(t)) for t in group.items), len(group.items[-1])
+        reach = longest + edits_allowed(longest) - GRAM + 1
         rich = hits[np.searchsorted(hits, hits + reach) - np.arange(len(hits)) >= needed]
         if not len(rich):
             continue
-        blank = data == 32
-        starts = np.flatnonzero(~blank & np.concatenate(([True], blank[:-1])))
-        ahead = np.append(rich, len(data) * 2)[np.searchsorted(rich, starts)]
-        starts = starts[ahead - starts <= GRAM * (edits_allowed(group.longest) + 1)]
-        for at in range(0, len(starts), WINDOWS_AT_ONCE):
-            yield from _met(group, offsets, data, starts[at:at + WINDOWS_AT_ONCE])
-
-
-def _met(group: LengthClass, offsets: np.ndarray, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, bytes, int, int]]:
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    at = starts[:, None] + np.arange(group.longest)
-    windows = np.where(at < offsets[rows + 1][:, None], data[np.minimum(at, len(data) - 1)], 0).astype(np.uint8)
-    met = np.zeros((len(starts), len(group.items)), bool)
-    keys = iter(group.keys)
-    for coins, items, samples in zip(group.coins, group.embedded, group.samples):
-        embedded = embed(windows, coins)
-        for sample in samples:
-            known, order = next(keys)
-            found = sample_keys(embedded, sample)
-            low = np.searchsorted(known, found, "left")
-            count = np.searchsorted(known, found, "right") - low
-            window = np.repeat(np.arange(len(found)), count)
-            item = order[np.arange(len(window)) - np.repeat(np.cumsum(count) - count - low, count)]
-            alike = (embedded[:, window] == items[:, item]).mean(axis=0) >= LEAST_ALIKE
-            met[window[alike], item[alike]] = True
-    for window, item in zip(*np.nonzero(met)):
-        yield *group.items[item], int(rows[window]), int(starts[window])
+        before = np.searchsorted(rich, hits, "right") - 1
+        near = hits[(before >= 0) & (hits - rich[before] < reach)]
+        pairs = (np.searchsorted(group.hashes, hashes[near], "right") - np.searchsorted(group.hashes, hashes[near], "left")).sum()
+        parts = int(pairs // PAIRS_AT_ONCE) + 1
+        for part in range(parts):
+            yield from _met(group, group.owner % parts == part, offsets, near, hashes[near])
+
+
+def _met(group: LengthClass, some: np.ndarray, offsets: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[bytes, int, list[int]]]:
+    known, owner, place = group.hashes[some], group.owner[some], group.place[some]
+    low = np.searchsorted(known, hashes, "left")
+    count = np.searchsorted(known, hashes, "right") - low
+    found = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - low, count)
+    at, item = np.repeat(at, count), owner[found]
+    row, start = np.searchsorted(offsets, at, "right") - 1, at - place[found]
+    order = np.lexsort((start, item, row))
+    row, item, start = row[order], item[order], start[order]
+    last = SPARE - 1
+    a, b = slice(None, max(len(row) - last, 0)), slice(last, None)
+    kept = np.flatnonzero((row[a] == row[b]) & (item[a] == item[b]) & (start[b] - start[a] <= group.most[item[a]]))
+    row, item, start = row[kept], item[kept], start[kept]
+    edges = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0)).tolist()
+    for a, b in zip(edges, [*edges[1:], len(row)]):
+        yield group.items[item[a]], int(row[a]), start[a:b].tolist()
 
 
 def quotes(benchmark: Benchmark, offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
     """Row, item id, start and end byte within the text, and edits of every quoted item in a block of texts."""
     plain = PLAIN[data]
-    spots: dict[tuple[int, int, bytes], list[int]] = {}
-    for item_id, item, row, at in candidates(benchmark, offsets, plain):
-        spots.setdefault((row, item_id, item), []).append(at)
-    for (row, item_id, item), found in spots.items():
-        most, done, own = edits_allowed(len(item)), -1, grams_of(item)
-        for at in sorted(found):
-            low, high = max(at - most, offsets[row], done), min(at + len(item) + most, offsets[row + 1])
-            if at < done or high - low < len(item) - most:
+    for item, row, starts in candidates(benchmark, offsets, plain):
+        most, own, tried, done = edits_allowed(len(item)), grams_of(item), None, 0
+        for at in starts:
+            if tried is not None and at <= tried + most:
+                continue
+            tried = at
+            low, high = max(at - most, int(offsets[row]), done), min(at + len(item) + 2 * most, int(offsets[row + 1]))
+            if high - low < len(item) - most:
                 continue
             window = plain[low:high].tobytes()
             if sum(map(set(grams_of(window)).__contains__, own)) < kept_grams(len(item)):
@@ -234,7 +180,8 @@ def quotes(benchmark: Benchmark, offsets: np.ndarray, data: np.ndarray) -> Itera
             if edits <= most:
                 end += low
                 _, size = best_match(item[::-1], plain[max(low, end - len(item) - most):end][::-1].tobytes())
-                yield row, item_id, int(end - size - offsets[row]), int(end - offsets[row]), edits
+                for item_id in benchmark.ids[item]:
+                    yield row, item_id, int(end - size - offsets[row]), int(end - offsets[row]), edits
                 done = end
 
 
