@@ -1,7 +1,9 @@
 """Repeated passages by content-defined chunks.
 
-A gear hash rolls over each text and cuts it where the last bytes hash to a
-pattern, so chunks follow the content: after an insertion the same cuts return.
+A gear hash rolls over each text and cuts it where the last bytes hash to less
+than at all places around, so chunks follow the content: after an insertion the
+same cuts return. Least places lie more evenly than places that hash to a
+pattern, so a passage that only two texts share holds whole chunks, too.
 Chunks with equal digests are one chunk; the first copy in document order stays.
 """
 
@@ -17,21 +19,44 @@ from xxhash import xxh3_128_digest
 
 from promolens.llm.texts import text_blocks, window_sums
 
-#: Random value per byte; each step shifts the hash by one bit, so it covers the last 32 bytes.
+#: Random value per byte; each step shifts the hash by two bits, so it covers the last 16 bytes.
 GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
-REACH = 32
-#: A cut where the leading bits are zero; the least and the greatest chunk in bytes (a text's last chunk may be shorter).
-CUT_BITS, LEAST, MOST = 5, 32, 128
+REACH = 16
+#: A cut where no hash is less among so many places before and after; chunks are twice as long on average.
+AROUND = 20
+#: The greatest chunk in bytes.
+MOST = 128
 #: Bytes of adjoining repeated chunks that make a passage; shorter repeats are phrases, not copies.
 PASSAGE = 96
 
 
+def _least_places(hashes: np.ndarray) -> np.ndarray:
+    """Places with no lesser hash within ``AROUND`` places."""
+    n = len(hashes) - 2 * AROUND
+    if n <= 0:
+        return np.empty(0, np.int64)
+    least, span = hashes, 1
+    while span < 2 * AROUND + 1:
+        step = min(span, 2 * AROUND + 1 - span)
+        least, span = np.minimum(least[:-step], least[step:]), span + step
+    return np.flatnonzero(hashes[AROUND:AROUND + n] == least) + AROUND
+
+
+def _thinned(found: np.ndarray) -> np.ndarray:
+    """Where a text repeats a few bytes, equal places follow each other closely: keep one in so many that chunks aren't short."""
+    gaps = np.diff(found, prepend=-MOST)
+    starts = np.flatnonzero(gaps > AROUND)
+    sizes = np.diff(np.append(starts, len(found)))
+    place = np.arange(len(found)) - np.repeat(starts, sizes)
+    period = np.repeat(np.append(gaps, MOST)[starts + 1], sizes)
+    return found[place % (AROUND // period + 1) == 0]
+
+
 def cuts(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     """Chunk starts of a block of texts, the block's end last. Characters stay whole."""
-    found = np.flatnonzero(window_sums(GEAR[data], 2, REACH) >> np.uint32(32 - CUT_BITS) == 0) + REACH
-    row = np.searchsorted(offsets, found - 1, "right") - 1
-    found = found[found - offsets[row] >= REACH]
-    found = found[np.diff(found, prepend=-LEAST) >= LEAST]
+    found = _least_places(window_sums(GEAR[data], 4, REACH))
+    row = np.searchsorted(offsets, found, "right") - 1
+    found = _thinned(found[(found - AROUND >= offsets[row]) & (found + AROUND + REACH <= offsets[row + 1])]) + REACH
     edges = np.union1d(found, offsets)
     more = np.maximum(np.diff(edges) - 1, 0) // MOST
     within = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
