@@ -26,7 +26,7 @@ REACH = 16
 AROUND = 20
 #: The greatest chunk in bytes.
 MOST = 128
-#: Bytes of adjoining repeated chunks that make a passage; shorter repeats are phrases, not copies.
+#: Bytes of adjoining repeated chunks that make a passage; shorter repeats are phrases, unless they are whole texts.
 PASSAGE = 96
 
 
@@ -67,21 +67,29 @@ def cuts(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     return np.unique(edges)
 
 
-def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All chunks: ``id``, ``start``, ``end`` (bytes, end exclusive) and a 16-byte ``digest``."""
+def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passage: int = PASSAGE) -> DataFrame:
+    """All chunks: ``id``, ``start``, ``end`` (bytes, end exclusive), a 16-byte ``digest`` and ``whole``.
+
+    A text under ``passage`` bytes is one chunk, with ``whole`` true and a
+    digest that only equal whole texts have.
+    """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, offsets, data in text_blocks(batch.column(1)):
                 edges = cuts(offsets, data)
                 row = np.searchsorted(offsets, edges[:-1], "right") - 1
+                whole = np.diff(offsets)[row] < passage
+                kept = ~whole | (edges[:-1] == offsets[row])
+                edges, row, whole = np.append(edges[:-1][kept], edges[-1]), row[kept], whole[kept]
                 raw, ends = data.tobytes(), edges.tolist()
+                digests = [xxh3_128_digest(raw[a:b], seed=w) for a, b, w in zip(ends, ends[1:], whole.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(first + row)), pa.array((edges[:-1] - offsets[row]).astype(np.int32)),
-                     pa.array((edges[1:] - offsets[row]).astype(np.int32)), pa.array([xxh3_128_digest(raw[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())],
-                    ["id", "start", "end", "digest"])
+                     pa.array((edges[1:] - offsets[row]).astype(np.int32)), pa.array(digests, pa.binary()), pa.array(whole)],
+                    ["id", "start", "end", "digest", "whole"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        task, "id long, start int, end int, digest binary")
+        task, "id long, start int, end int, digest binary, whole boolean")
 
 
 def joined(spans: Column) -> Column:
@@ -96,18 +104,20 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Per document with repeated passages: where they are and which chunks to remove.
 
     Returns ``id``, ``repeated`` (runs of at least ``passage`` bytes whose
-    chunks all have a copy somewhere) and ``removed`` (the chunks among them
+    chunks all have a copy somewhere, and shorter texts that have a whole copy) and ``removed`` (the chunks among them
     with an earlier copy, by id and place, merged where they adjoin); both are
     arrays of ``start`` and ``end`` in bytes. Documents without a repeated
     passage have no row. Null and empty texts have no chunks. Rows with equal
     ids count as one document, so their equal chunks at one place stay.
     """
-    every = chunks(docs, id_col, text_col)
+    every = chunks(docs, id_col, text_col, passage)
     first = every.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    spans = every.join(first, "digest").select("id", F.struct("start", "end").alias("span"), (F.struct("id", "start") != F.col("first")).alias("later"))
+    spans = every.join(first, "digest").select("id", F.struct("start", "end").alias("span"), (F.struct("id", "start") != F.col("first")).alias("later"), "whole")
     found = spans.groupBy("id").agg(F.array_sort(F.collect_set("span")).alias("all"),
-                                    F.array_sort(F.collect_set(F.when(F.col("later"), F.col("span")))).alias("later"))
-    found = found.select("id", F.filter(joined(F.col("all")), lambda s: s["end"] - s["start"] >= passage).alias("repeated"), "later").where("size(repeated) > 0")
+                                    F.array_sort(F.collect_set(F.when(F.col("later"), F.col("span")))).alias("later"),
+                                    F.collect_set(F.when(F.col("whole"), F.col("span"))).alias("whole"))
+    long = lambda s: (s["end"] - s["start"] >= passage) | F.array_contains("whole", s)
+    found = found.select("id", F.filter(joined(F.col("all")), long).alias("repeated"), "later").where("size(repeated) > 0")
     inside = lambda s: F.exists("repeated", lambda r: (r["start"] <= s["start"]) & (s["end"] <= r["end"]))
     return found.withColumn("later", F.filter("later", inside)).select("id", "repeated", joined(F.col("later")).alias("removed"))
 
