@@ -22,8 +22,17 @@ KINDS = (
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 WINDOW = 20
-#: Character classes of long tokens: name, pattern of the whole token, least entropy of a window in bits.
-CLASSES = (("random_hex", r"^[0-9a-fA-F]+$", 3.1), ("random_text", r"[A-Za-z]", 3.9))
+#: Character classes of long tokens, the first that fits counts: kind, pattern of the whole token, least entropy of a window in bits.
+#: A small alphabet seldom reaches the bound of a large one. Each bound is what about 99 % of random windows of the class reach.
+#: Words with a number reach it too, so lower and mixed case must hold digits in two places; other tokens need more entropy.
+CLASSES = (
+    ("random_hex", r"^[0-9a-fA-F]+$", 3.1),
+    ("random_text", r"^[a-z]*+[0-9]++[a-z]++[0-9][a-z0-9]*+$", 3.35),
+    ("random_text", r"^[A-Z2-7]+$", 3.3),
+    ("random_text", r"^[A-Z0-9]+$", 3.4),
+    ("random_text", r"^[A-Za-z]*+[0-9]++[A-Za-z]++[0-9][A-Za-z0-9]*+$", 3.6),
+    ("random_text", r"[A-Za-z]", 3.9),
+)
 #: A whole token of WINDOW or more characters that holds a digit. Tried only where a token starts, so it takes linear time.
 TOKEN = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{{{WINDOW}}})[A-Za-z+/_-]*+[0-9][A-Za-z0-9+/_-]*+"
 #: UUIDs, alphabets in order, placeholders and paths.
