@@ -12,6 +12,7 @@ from promolens.llm.decontaminate import find_benchmark_items
 from promolens.llm.langid import fit_languages, identify_languages
 from promolens.llm.mixing import mix_sources, word_count
 from promolens.llm.neighbours import near_vectors
+from promolens.llm.personal import ALWAYS, find_personal_data
 from promolens.llm.secrets import all_secrets, known_secrets, listed, random_strings
 from promolens.llm.simhash import simhash_groups
 from promolens.llm.substrings import remove_repeats
@@ -89,3 +90,12 @@ def texts_without_repeats(spark: SparkSession, corpus_dir: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the kinds that are always reported, and all spans with their scores."""
+    found = find_personal_data(_table(spark, corpus_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"].isin(*ALWAYS))
+    return found.select(F.col("id").alias("doc_id"), *map(count, ALWAYS), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"), F.transform("spans", lambda s: s["score"]).alias("scores"))
