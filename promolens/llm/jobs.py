@@ -17,6 +17,7 @@ from promolens.llm.secrets import all_secrets, known_secrets, listed, random_str
 from promolens.llm.simhash import simhash_groups
 from promolens.llm.substrings import remove_repeats
 from promolens.llm.warc import read_archives, write_archives
+from promolens.llm.whitening import fit_whitening, identity_error, whiten
 from promolens.sources.storage import checkpoint_base
 
 
@@ -99,3 +100,14 @@ def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin(*ALWAYS))
     return found.select(F.col("id").alias("doc_id"), *map(count, ALWAYS), F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"), F.transform("spans", lambda s: s["score"]).alias("scores"))
+
+
+def whitened_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The 32 strongest components of every embedding, scaled to unit variance, with the quality of the fit."""
+    table = _table(spark, corpus_dir, "embeddings")
+    model = fit_whitening(table, most=32)
+    shares = F.array(*(F.lit(float(v)) for v in model.variances / (model.total or 1.0))).cast("array<double>")
+    rows = whiten(table, model).select("id", "deviation", F.posexplode("white").alias("at", "whitened"))
+    return rows.select(F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+                       F.expr("try_cast(deviation as long)").alias("deviation"), "whitened", F.get(shares, F.col("at")).alias("explained"),
+                       F.lit(identity_error(table, model)).alias("identity_error"))
