@@ -13,6 +13,7 @@ from promolens.llm.langid import fit_languages, identify_languages
 from promolens.llm.mixing import mix_sources, word_count
 from promolens.llm.neighbours import near_vectors
 from promolens.llm.personal import ALWAYS, find_personal_data
+from promolens.llm.phrases import collocations, frequent_phrases
 from promolens.llm.secrets import all_secrets, known_secrets, listed, random_strings
 from promolens.llm.simhash import simhash_groups
 from promolens.llm.substrings import remove_repeats
@@ -111,3 +112,8 @@ def whitened_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return rows.select(F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
                        F.expr("try_cast(deviation as long)").alias("deviation"), "whitened", F.get(shares, F.col("at")).alias("explained"),
                        F.lit(identity_error(table, model)).alias("identity_error"))
+
+
+def fixed_phrases(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return collocations(frequent_phrases(_table(spark, corpus_dir, "documents"), least=30), top=2000)
