@@ -29,9 +29,9 @@ from promolens.llm.texts import mixed, text_blocks
 
 LONGEST = 4
 #: Phrases that a leaf and a whole trie hold at most, about.
-BURST, HELD = 1 << 18, 1 << 21
+BURST, HELD = 1 << 16, 1 << 19
 #: Distinct words, and bytes in them, after which a task starts its word ids anew.
-WORDS, WORD_BYTES = 1 << 20, 1 << 26
+WORDS, WORD_BYTES = 1 << 17, 1 << 24
 #: Size of the table of frequent pairs in bits, and of the parts it is built in.
 TABLE_BITS, PART_BITS = 27, 19
 
@@ -107,6 +107,12 @@ def split_words(offsets: np.ndarray, data: np.ndarray) -> tuple[pa.Array, np.nda
     return words, text, np.append(piece[1:] == piece[:-1], False)[:len(starts)]
 
 
+def _listed(words: pa.Array) -> list[bytes]:
+    _, ends, data = words.cast(pa.large_binary()).buffers()
+    data, ends = data.to_pybytes() if data else b"", np.frombuffer(ends, np.int64, len(words) + 1).tolist()
+    return [data[a:b] for a, b in zip(ends, ends[1:])]
+
+
 def _hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
@@ -124,17 +130,17 @@ class _Counter:
         self.trie, self.words, self.size = PhraseTrie(), {b"": 0}, 0
 
     def _ids(self, words: list[bytes]) -> np.ndarray:
-        before = len(self.words)
-        ids = np.fromiter((self.words.setdefault(w, len(self.words)) for w in words), np.int64, len(words))
-        self.size += sum(len(w) for w, k in zip(words, ids) if k >= before)
-        return ids
+        new = [w for w in words if w not in self.words]
+        self.words.update(zip(new, range(len(self.words), len(self.words) + len(new))))
+        self.size += sum(map(len, new))
+        return np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
 
     def add(self, langs: pa.Array, offsets: np.ndarray, data: np.ndarray) -> None:
         words, text, follows = split_words(offsets, data)
         if not len(words):
             return
         coded, langs = words.dictionary_encode(), langs.dictionary_encode()
-        names, tongues = coded.dictionary.to_pylist(), langs.dictionary.cast(pa.binary()).to_pylist()
+        names, tongues = _listed(coded.dictionary), _listed(langs.dictionary)
         code, lang = coded.indices.to_numpy(), langs.indices.to_numpy()[text]
         if self.pairs is not None:
             hashed = _hashes(names)[code]
@@ -167,6 +173,7 @@ class _Counter:
             yield from run.cast(pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])).to_batches(1 << 16)
         if anew:
             self.trie, self.words, self.size = PhraseTrie(), {b"": 0}, 0
+            pa.default_memory_pool().release_unused()
 
 
 def _counted(docs: DataFrame, lengths: Sequence[int], least: int, pairs: np.ndarray | None = None) -> DataFrame:
@@ -176,7 +183,7 @@ def _counted(docs: DataFrame, lengths: Sequence[int], least: int, pairs: np.ndar
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _Counter(lengths, table.value)
         for batch in batches:
-            for row, offsets, data in text_blocks(batch.column(1), 1 << 22):
+            for row, offsets, data in text_blocks(batch.column(1), 1 << 19):
                 counter.add(batch.column(0).slice(row, len(offsets) - 1), offsets, data)
                 yield from counter.runs()
         yield from counter.runs(everything=True)
