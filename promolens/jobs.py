@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.plans import (campaigns, channels, churn, discounts, exposure, fatigue, journeys, products, profiles,
-                             refresh, retention, saturation, segments, trends)
+from promolens.plans import (campaigns, channels, churn, discounts, exposure, fatigue, ingest, journeys, periods, products,
+                             profiles, refresh, retention, saturation, segments, touches, trends)
 from promolens.plans.inputs import clean_tables, report_as_of
 from promolens.sources.raw import read_raw
 from promolens.sources.schemas import RAW_TABLES
+from promolens.sources.storage import job_dir, read_table
 
 
 def _t(spark, raw_dir, tables=None):
@@ -200,6 +201,20 @@ def second_purchase_timing(spark: SparkSession, raw_dir: str, tables=None) -> Da
     return retention.second_purchase_timing(_t(spark, raw_dir, tables).txn)
 
 
+def last_email_before_purchase(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
+    t = _t(spark, raw_dir, tables)
+    recipients = ingest.clean_recipients(read_raw(spark, raw_dir, "staging_email_recipients"))
+    return touches.last_email_before_purchase(t.email, recipients, t.txn)
+
+
+def removal_effect_attribution(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
+    return touches.removal_effect_attribution(_t(spark, raw_dir, tables).txn)
+
+
+def purchase_bursts(spark: SparkSession, raw_dir: str, tables=None, gap_days: int = 30) -> DataFrame:
+    return periods.purchase_bursts(_t(spark, raw_dir, tables).txn, gap_days)
+
+
 # Campaigns -------------------------------------------------------------------
 
 def email_type_performance(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
@@ -367,6 +382,18 @@ def approx_distinct_buyers_by_month(spark: SparkSession, raw_dir: str, tables=No
     return trends.approx_distinct_buyers_by_month(_t(spark, raw_dir, tables).txn)
 
 
+def revenue_subtotals(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
+    t = _t(spark, raw_dir, tables)
+    return periods.revenue_subtotals(t.txn, t.cust)
+
+
+def active_buyers_trend(spark: SparkSession, raw_dir: str, tables=None, base: str | None = None) -> DataFrame:
+    """Adds the purchases to the daily summaries stored for this export folder, then reads only those."""
+    folder = job_dir(spark, "active_buyers_trend", raw_dir, base)
+    periods.add_daily_buyers(spark, _t(spark, raw_dir, tables).txn, folder)
+    return periods.active_buyers_trend(read_table(spark, folder, periods.DAILY_BUYERS))
+
+
 # Discounts -------------------------------------------------------------------
 
 def discount_acquisition_value(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:

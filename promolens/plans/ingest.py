@@ -262,3 +262,8 @@ def clean_order_lines(raw: DataFrame) -> DataFrame:
         to_money("line_value").alias("line_value"),
     )
     return lines.dropna(subset=["transaction_id", "product_id"]).repartition("transaction_id").distinct()
+
+
+def clean_recipients(raw: DataFrame) -> DataFrame:
+    """Which customer is on the list of which email campaign, each pair once; rows without either id are dropped."""
+    return raw.select(*[blank_to_null(c).alias(c) for c in ("campaign_id", "customer_id")]).dropna().distinct()
