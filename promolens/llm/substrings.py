@@ -34,8 +34,8 @@ LENGTH, RUN = 200, 64
 #: Windows that can share a minimiser; also the place of the minimiser in an aligned segment, counted from 1.
 SPAN = LENGTH - RUN + 1
 WIDTH = SPAN - 1 + LENGTH
-#: Distinct segments of one minimiser that a task compares at once, about.
-GROUP = 1024
+#: Distinct segments of one minimiser that a task compares at once, about; they take 40 MB.
+GROUP = 1 << 15
 COLLECTION = 8192
 FACTOR = 0x9E3779B97F4A7C15
 
