@@ -139,16 +139,20 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
 
     Returns one row per vector: ``id``, ``n_links`` (other vectors found to be
     linked directly) and ``component_id`` (smallest id reachable over links).
-    Vectors that are null, empty or zero, hold nulls or numbers that aren't
-    finite, or have another length than most link with nothing. Ids are unique.
+    Vectors that are null, empty or zero, or hold nulls or numbers that aren't
+    finite link with nothing. Vectors of different lengths never link; each
+    length is searched on its own. Ids are unique.
     """
     fine = F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     every = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    size = every.where(fine).groupBy(F.size("vector")).count().orderBy(F.desc("count"), F.desc("size(vector)")).first()
-    alone = every.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    if size is None:
-        return alone
-    usable = every.where(fine & (F.size("vector") == size[0]))
+    found = every.where(~F.coalesce(fine, F.lit(False))).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    for (size,) in every.where(fine).select(F.size("vector")).distinct().collect():
+        found = found.union(_linked(every.where(fine & (F.size("vector") == size)), least))
+    return found
+
+
+def _linked(usable: DataFrame, least: float) -> DataFrame:
+    """Links and groups of usable vectors of one length."""
     entries = saved(usable.groupBy("vector").agg(F.min("id").alias("entry"), F.count("*").alias("copies")))
     total = entries.count()
     some = entries.where(F.pmod(F.xxhash64("entry"), F.lit(1 << 20)) < min(1.0, SAMPLE / total) * (1 << 20)).select("vector").toArrow()
@@ -174,13 +178,11 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     asks = filed.withColumn("list", F.explode("probes")).join(asked, "list").withColumn("y", every_one("down")).withColumn("x", place("across"))
     columns = ["vector", "id", "copies", "home", "probes", "list", "x", "y"]
     tiles = held.select(*columns, F.lit(True).alias("member")).union(asks.select(*columns, F.lit(False)))
-    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(usable.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = saved(tiles.repartition(tasks * 2, "list", "x", "y").groupBy("list", "x", "y").applyInArrow(lambda rows: tile_links(q, least, rows), "id long, n long, to long"))
 
     groups = components(links.select(F.col("id").alias("a"), F.col("to").alias("b")))
     named = groups.join(groups.groupBy("root").agg(F.min("node").alias("component_id")), "root").select(F.col("node").alias("entry"), "component_id")
     counted = entries.join(links.groupBy(F.col("id").alias("entry")).agg(F.sum("n").alias("n")), "entry", "left").join(named, "entry", "left").select(
         "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "entry").alias("component_id"))
-    linked = usable.join(counted, "vector").select("id", "n_links", "component_id")
-    return linked.union(every.where(~F.coalesce(fine & (F.size("vector") == size[0]), F.lit(False))).select(
-        "id", F.lit(0).cast("long"), F.col("id")))
+    return usable.join(counted, "vector").select("id", "n_links", "component_id")
