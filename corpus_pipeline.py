@@ -2,6 +2,11 @@
 
 Every stage takes the documents its predecessor kept and returns those it
 keeps, with the same columns; the last adds how often each goes into the mix.
+
+Stages judge rows by id and text, never by id alone: rows that share an id or
+have none are kept or dropped by what their own text holds. Null and empty texts
+have no letters, so the first stage drops them; later stages keep them. Other
+columns, whatever their names, pass through unread, and empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -18,26 +23,43 @@ from promolens.llm.secrets import all_secrets, known_secrets, random_strings, re
 from promolens.llm.simhash import simhash_groups
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id isn't in the one column of ``ids``."""
-    return docs.join(small_side(ids.toDF("doc_id").distinct()), "doc_id", "left_anti")
+KEY = "__row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Adds a key that only rows with the same id and text share."""
+    return docs.withColumn(KEY, F.xxhash64("doc_id", F.col("doc_id").isNull(), "text", F.col("text").isNull()))
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keyed documents whose key isn't in the one column of ``keys``."""
+    return docs.join(small_side(keys.toDF(KEY).distinct()), KEY, "left_anti").drop(KEY)
+
+
+def _once(docs: DataFrame) -> DataFrame:
+    """One row per key. Only rows that are repeated are shuffled with their texts."""
+    repeated = small_side(docs.groupBy(KEY).count().where("count > 1").select(KEY))
+    return docs.join(repeated, KEY, "left_anti").unionByName(docs.join(repeated, KEY, "left_semi").dropDuplicates([KEY]))
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Drop documents without an identifiable language: no letters, or no language that holds half of them."""
-    found = identify_languages(docs, fit_languages(docs.where(~held_out())))
-    return _without(docs, found.where("lang = 'und' or score < 0.5").select("id"))
+    rows = _keyed(docs)
+    found = identify_languages(rows, fit_languages(docs.where(~F.coalesce(held_out(), F.lit(False)))), KEY)
+    return _without(rows, found.where("lang = 'und' or score < 0.5").select("id"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    return _without(docs, simhash_groups(docs, width=3, max_bits=2).where("id <> component_id").select("id"))
+    """Keep one document of each near-duplicate group, the one with the smallest key; repeated rows are one document."""
+    rows = _keyed(docs)
+    return _without(_once(rows), simhash_groups(rows, KEY, width=3, max_bits=2).where("id <> component_id").select("id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Drop documents that quote a benchmark item."""
     benchmark = spark.read.parquet(f"{corpus_dir}/benchmark.parquet")
-    return _without(docs, find_benchmark_items(docs, benchmark).select("id"))
+    rows = _keyed(docs)
+    return _without(rows, find_benchmark_items(rows, benchmark, KEY).select("id"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
@@ -48,9 +70,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """The documents that the source mix takes, with the number of copies."""
-    mixed = mix_sources(docs, word_count(F.col("text")))
-    return mixed.select(*docs.columns, "mix.copies").where("copies > 0")
+    """The documents that the source mix takes, with the number of copies in ``copies``, which replaces a column of that name."""
+    rows = _keyed(docs).select(KEY, "source", "text", F.struct(*(c for c in docs.columns if c != "copies")).alias("row"))
+    mixed = mix_sources(rows, word_count(F.col("text")), KEY)
+    return mixed.select("row.*", "mix.copies").where("copies > 0")
 
 
 STAGES = [
