@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from promolens import jobs
-from promolens.plans import campaigns, channels, churn, discounts, fatigue, ingest, journeys, retention, saturation, trends
+from promolens.plans import campaigns, channels, churn, discounts, fatigue, ingest, journeys, retention, saturation, segments, trends
 from promolens.sources.raw import read_raw
 from promolens.sources.schemas import CLEAN_DDL
 
@@ -332,3 +332,44 @@ def test_value_deciles_differ_by_one_customer_at_most(spark, customers):
     assert [r.customers for r in rows] == {0: [], 3: [1] * 3, 23: [3] * 3 + [2] * 7}[customers]
     means = [r.revenue / r.customers for r in rows]
     assert means == sorted(means) and sum(r.revenue for r in rows) == sum(i // 2 for i in range(customers))
+
+
+def test_discount_tiers_by_hand(spark):
+    txn = clean(spark, "clean_customer_transactions", [
+        txn_row("T1", "A", D(2024, 1, 1), "90", disc="10"), txn_row("T2", "A", D(2024, 1, 2), "45", disc="5"), txn_row("T3", "B", D(2024, 1, 2), "30")])
+    got = {r.discount_tier: r for r in discounts.discount_tier_impact(txn).collect()}
+    small, none = got["Small Discount (≤$10)"], got["No Discount"]
+    assert got.keys() == {"Small Discount (≤$10)", "No Discount"}
+    assert (small.transactions, small.unique_customers, small.gross_revenue, small.total_discounts_given, small.net_revenue) == (2, 1, 150, 15, 135)
+    assert (small.avg_order_value, small.discount_rate_pct, small.revenue_per_discount_dollar) == (75, 10, 9)
+    assert (none.net_revenue, none.discount_rate_pct, none.revenue_per_discount_dollar) == (30, 0, None)
+
+
+def test_headroom_by_hand(spark):
+    email = clean(spark, "clean_email_campaigns", [dict(
+        campaign_id="C1", campaign_name="N", send_date=D(2024, 1, 1), emails_sent=12, delivered=12, opens=5, clicks=2, unsubscribes=0, cost=Decimal("20"))])
+    txn = clean(spark, "clean_customer_transactions", [txn_row("T1", "A", D(2024, 1, 2), "80", ref="C1"), txn_row("T2", "B", D(2024, 1, 2), "20", "Direct")])
+    ads, social = clean(spark, "clean_paid_ads", []), clean(spark, "clean_social_media_organic", [])
+    row = {r.channel: r for r in channels.channel_headroom(email, ads, social, txn).collect()}["Email"]
+    assert (row.current_spend, row.current_revenue, row.current_roi_pct, row.total_reach, row.pct_of_total_revenue) == (20, 80, 300, 12, 80)
+    assert row.saturation_level == "Low Saturation (5-10x)" and row.recommended_strategy.startswith("Scale Aggressively")
+
+
+def test_ad_costs_by_hand(spark):
+    ad = lambda month, cpc, spend: dict(ad_id=f"A{month}{spend}", ad_date=D(2024, month, 3), platform="Google Ads", spend=Decimal(spend), revenue=Decimal(30), cpc=Decimal(cpc), roas=Decimal(3))
+    ads = clean(spark, "clean_paid_ads", [ad(1, "1.00", 10), ad(1, "3.00", 20), ad(2, "1.50", 10), ad(4, "1.50", 5)])
+    got = [(r.month, r.ads_run, r.total_spend, r.avg_cost_per_click, r.cpc_change, r.cpc_change_pct, r.cost_trend) for r in trends.ad_cost_trend(ads).orderBy("month").collect()]
+    assert got == [("2024-01", 2, 30, 2, None, None, "Stable"), ("2024-02", 1, 10, Decimal("1.5"), Decimal("-0.5"), -25, "CPC Decreasing (Good)"),
+                   ("2024-04", 1, 5, Decimal("1.5"), 0, 0, "Stable")]
+
+
+def test_age_groups_by_hand(spark):
+    people = [("A", "18-24", True), ("B", "18-24", False), ("C", "25-34", True), ("D", "35-44", None)]
+    cust = clean(spark, "clean_customer_master", [dict(customer_id=c, age_group=g, email_opt_in=o) for c, g, o in people])
+    txn = clean(spark, "clean_customer_transactions", [
+        txn_row("T1", "A", D(2024, 1, 1), "100"), txn_row("T2", "A", D(2024, 1, 2), "60"), txn_row("T3", "C", D(2024, 1, 2), "20"), txn_row("T4", "D", D(2024, 1, 3), "40")])
+    got = {r.age_group: r for r in segments.age_group_value(cust, txn).collect()}
+    print(got)
+    assert got["25-34"].performance_score_0_to_100 == 0 and got["25-34"].segment_classification == "Growth Opportunity (Bottom 25%)"
+    assert max(r.performance_score_0_to_100 for r in got.values()) == 100
+    assert got["35-44"].total_revenue == 40 and got["35-44"].email_opt_in_rate_pct == 0
