@@ -81,7 +81,7 @@ def data_quality_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def customer_360(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
     t = _t(spark, raw_dir, tables)
-    return profiles.customer_360(t.cust, t.txn, t.email, as_of=report_as_of(spark))
+    return profiles.customer_360(t.cust, t.txn, t.email, as_of=report_as_of(spark), stored=t.facts)
 
 
 def churn_risk_scores(spark: SparkSession, raw_dir: str, tables=None, score_date: str | None = None) -> DataFrame:
@@ -150,11 +150,13 @@ def budget_cut_scenarios(spark: SparkSession, raw_dir: str, tables=None) -> Data
 # Journeys --------------------------------------------------------------------
 
 def first_touch_attribution(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
-    return journeys.first_touch_attribution(_t(spark, raw_dir, tables).txn)
+    t = _t(spark, raw_dir, tables)
+    return journeys.first_touch_attribution(t.txn, stored=t.facts)
 
 
 def last_touch_attribution(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
-    return journeys.last_touch_attribution(_t(spark, raw_dir, tables).txn)
+    t = _t(spark, raw_dir, tables)
+    return journeys.last_touch_attribution(t.txn, stored=t.facts)
 
 
 def linear_touch_attribution(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
@@ -190,11 +192,13 @@ def purchase_funnel(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame
 
 
 def touch_count_value(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
-    return journeys.touch_count_value(_t(spark, raw_dir, tables).txn)
+    t = _t(spark, raw_dir, tables)
+    return journeys.touch_count_value(t.txn, stored=t.facts)
 
 
 def channel_touch_matrix(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
-    return retention.channel_touch_matrix(_t(spark, raw_dir, tables).txn)
+    t = _t(spark, raw_dir, tables)
+    return retention.channel_touch_matrix(t.txn, stored=t.facts)
 
 
 def second_purchase_timing(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
@@ -278,12 +282,12 @@ def products_bought_together(spark: SparkSession, raw_dir: str, tables=None) ->
 
 def segment_overview(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
     t = _t(spark, raw_dir, tables)
-    return segments.segment_overview(t.cust, t.txn)
+    return segments.segment_overview(t.cust, t.txn, stored=t.facts)
 
 
 def segment_overview_corrected(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
     t = _t(spark, raw_dir, tables)
-    return segments.segment_overview(t.cust, t.txn, corrected=True)
+    return segments.segment_overview(t.cust, t.txn, corrected=True, stored=t.facts)
 
 
 def segment_channel_matrix(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
@@ -298,27 +302,27 @@ def best_channel_per_segment(spark: SparkSession, raw_dir: str, tables=None) ->
 
 def age_group_value(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
     t = _t(spark, raw_dir, tables)
-    return segments.age_group_value(t.cust, t.txn)
+    return segments.age_group_value(t.cust, t.txn, stored=t.facts)
 
 
 def state_market_tiers(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
     t = _t(spark, raw_dir, tables)
-    return segments.state_market_tiers(t.cust, t.txn)
+    return segments.state_market_tiers(t.cust, t.txn, stored=t.facts)
 
 
 def opt_in_comparison(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
     t = _t(spark, raw_dir, tables)
-    return segments.opt_in_comparison(t.cust, t.txn)
+    return segments.opt_in_comparison(t.cust, t.txn, stored=t.facts)
 
 
 def opt_in_lift(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
     t = _t(spark, raw_dir, tables)
-    return segments.opt_in_lift(t.cust, t.txn)
+    return segments.opt_in_lift(t.cust, t.txn, stored=t.facts)
 
 
 def segment_targeting(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
     t = _t(spark, raw_dir, tables)
-    return segments.segment_targeting(t.cust, t.txn)
+    return segments.segment_targeting(t.cust, t.txn, stored=t.facts)
 
 
 def repeat_customer_rate(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
@@ -332,7 +336,8 @@ def segment_price_sensitivity(spark: SparkSession, raw_dir: str, tables=None) ->
 
 
 def customer_ltv_deciles(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
-    return retention.customer_ltv_deciles(_t(spark, raw_dir, tables).txn)
+    t = _t(spark, raw_dir, tables)
+    return retention.customer_ltv_deciles(t.txn, stored=t.facts)
 
 
 # Trends ----------------------------------------------------------------------
@@ -367,7 +372,7 @@ def ad_cost_trend(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
 
 def signup_cohorts(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
     t = _t(spark, raw_dir, tables)
-    return trends.signup_cohorts(t.cust, t.txn)
+    return trends.signup_cohorts(t.cust, t.txn, stored=t.facts)
 
 
 def trend_summary(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
@@ -397,31 +402,38 @@ def active_buyers_trend(spark: SparkSession, raw_dir: str, tables=None, base: st
 # Discounts -------------------------------------------------------------------
 
 def discount_acquisition_value(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
-    return discounts.discount_acquisition_value(_t(spark, raw_dir, tables).txn)
+    t = _t(spark, raw_dir, tables)
+    return discounts.discount_acquisition_value(t.txn, stored=t.facts)
 
 
 def discount_acquisition_value_corrected(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
-    return discounts.discount_acquisition_value(_t(spark, raw_dir, tables).txn, corrected=True)
+    t = _t(spark, raw_dir, tables)
+    return discounts.discount_acquisition_value(t.txn, corrected=True, stored=t.facts)
 
 
 def discount_escalation(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
-    return discounts.discount_escalation(_t(spark, raw_dir, tables).txn)
+    t = _t(spark, raw_dir, tables)
+    return discounts.discount_escalation(t.txn, stored=t.facts)
 
 
 def discount_retention_curve(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
-    return discounts.discount_retention_curve(_t(spark, raw_dir, tables).txn)
+    t = _t(spark, raw_dir, tables)
+    return discounts.discount_retention_curve(t.txn, stored=t.facts)
 
 
 def discount_retention_curve_corrected(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
-    return discounts.discount_retention_curve(_t(spark, raw_dir, tables).txn, corrected=True)
+    t = _t(spark, raw_dir, tables)
+    return discounts.discount_retention_curve(t.txn, corrected=True, stored=t.facts)
 
 
 def discount_ltv_premium(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
-    return discounts.discount_ltv_premium(_t(spark, raw_dir, tables).txn)
+    t = _t(spark, raw_dir, tables)
+    return discounts.discount_ltv_premium(t.txn, stored=t.facts)
 
 
 def discount_ltv_premium_corrected(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
-    return discounts.discount_ltv_premium(_t(spark, raw_dir, tables).txn, corrected=True)
+    t = _t(spark, raw_dir, tables)
+    return discounts.discount_ltv_premium(t.txn, corrected=True, stored=t.facts)
 
 
 # Saturation and fatigue ------------------------------------------------------
@@ -452,7 +464,7 @@ def email_frequency_response_corrected(spark: SparkSession, raw_dir: str, tables
 
 def onboarding_intensity_outcomes(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:
     t = _t(spark, raw_dir, tables)
-    return fatigue.onboarding_intensity_outcomes(t.cust, t.email, t.txn, as_of=report_as_of(spark))
+    return fatigue.onboarding_intensity_outcomes(t.cust, t.email, t.txn, as_of=report_as_of(spark), stored=t.facts)
 
 
 def unsubscribe_pressure(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:

@@ -9,12 +9,22 @@ shuffle by customer. Joins then run at customer grain.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.ordering import purchase_order_key
 
 
+@dataclass(frozen=True)
+class PurchaseFacts:
+    """Facts stored with the clean purchases, so that reports needn't scan these again."""
+
+    customers: DataFrame
+    shared_orders: DataFrame
+
+
 def _payload():
     # The order key already carries the day, channel, order value and discount.
     return purchase_order_key()
@@ -55,7 +65,7 @@ def _finish(per: DataFrame, with_orders: bool) -> DataFrame:
     )
 
 
-def customer_facts(txn: DataFrame, with_orders: bool = True) -> DataFrame:
+def customer_facts(txn: DataFrame, with_orders: bool = True, stored: PurchaseFacts | None = None) -> DataFrame:
     """One row per customer id in the clean purchases.
 
     ``purchases`` counts rows (repeats included), ``distinct_orders``
@@ -68,7 +78,10 @@ def customer_facts(txn: DataFrame, with_orders: bool = True) -> DataFrame:
     With ``with_orders`` the purchases pass through ``order_level`` first
     (needed for exact distinct order counts); without it one partial
     aggregation by customer suffices and ``distinct_orders`` is omitted.
+    ``stored`` facts of the same purchases are used instead of ``txn``.
     """
+    if stored:
+        return stored.customers
     if not with_orders:
         per = txn.groupBy("customer_id").agg(
             F.count(F.lit(1)).alias("purchases"),
@@ -103,15 +116,16 @@ def customer_facts(txn: DataFrame, with_orders: bool = True) -> DataFrame:
     return _finish(per, True)
 
 
-def shared_order_pairs(txn: DataFrame) -> DataFrame:
+def shared_order_pairs(txn: DataFrame, stored: PurchaseFacts | None = None) -> DataFrame:
     """Distinct (transaction_id, customer_id) pairs of ids used by two or more customers.
 
-    Built on ``order_level`` (already one row per pair), so Spark reuses the
-    per-order shuffle of ``customer_facts``; counting pairs per transaction
-    id (a hash aggregation) finds the ids held by more than one customer.
-    Used to correct per-group distinct order counts summed from per-customer
-    counts.
+    Counting pairs per transaction id (a hash aggregation) finds the ids held
+    by more than one customer. Used to correct per-group distinct order counts
+    summed from per-customer counts. ``stored`` facts of the same purchases
+    are used instead of ``txn``.
     """
+    if stored:
+        return stored.shared_orders
     pairs = order_level(txn).select("transaction_id", "customer_id")
     ids = (pairs.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("holders"))
            .filter(F.col("holders") > 1)

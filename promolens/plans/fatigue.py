@@ -16,7 +16,7 @@ from promolens.functions.numeric import mean, ratio, rnd, safe_div
 from promolens.functions.tiers import first_match
 from promolens.plans.campaigns import frequency_context, sends_past_30_days
 from promolens.plans.common import rank_desc_nulls_first
-from promolens.plans.facts import customer_facts
+from promolens.plans.facts import PurchaseFacts, customer_facts
 from promolens.plans.inputs import DEFAULT_AS_OF
 
 ONBOARDING_DAYS = 90
@@ -110,10 +110,10 @@ def customer_status(last_date, orders, as_of) -> F.Column:
 
 
 def onboarding_intensity_outcomes(cust: DataFrame, email: DataFrame, txn: DataFrame,
-                                  as_of=None) -> DataFrame:
+                                  as_of=None, stored: PurchaseFacts | None = None) -> DataFrame:
     """Repeat buying and churn by the number of emails in a customer's first 90 days."""
     ob = onboarding_emails(cust, email)
-    f = customer_facts(txn).select("customer_id", "distinct_orders", "ltv", "last_date")
+    f = customer_facts(txn, stored=stored).select("customer_id", "distinct_orders", "ltv", "last_date")
     c = cust.select("customer_id", "signup_date").join(ob, "customer_id").join(f, "customer_id", "left")
     e = F.col("onboarding_emails")
     tier = first_match([(e <= 5, "Low Touch (≤5 emails)"), (e <= 10, "Medium Touch (6-10 emails)"),

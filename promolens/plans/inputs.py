@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.plans import ingest
+from promolens.plans.facts import PurchaseFacts
 from promolens.sources.raw import read_raw
 
 DEFAULT_AS_OF = "2025-01-01"
@@ -67,6 +68,11 @@ class CleanTables:
     def lines(self) -> DataFrame:
         return self._get("lines", lambda: ingest.clean_order_lines(self.raw("staging_order_lines")))
 
+    @property
+    def facts(self) -> PurchaseFacts | None:
+        """Stored facts of the purchases; None where reports must derive them from ``txn``."""
+        return None
+
 
 def clean_tables(spark: SparkSession, raw_dir: str, as_of=None) -> CleanTables:
     return CleanTables(spark, raw_dir, as_of)

@@ -11,7 +11,7 @@ from promolens.functions.numeric import mean, rnd
 from promolens.functions.parse import (
     ad_day, email_send_date, plain_date, strip_currency, to_number)
 from promolens.plans.fatigue import customer_status, onboarding_emails
-from promolens.plans.facts import customer_facts
+from promolens.plans.facts import PurchaseFacts, customer_facts
 from promolens.sources.schemas import RAW_COLUMNS
 
 
@@ -132,9 +132,10 @@ def data_quality_audit(raws: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def customer_360(cust: DataFrame, txn: DataFrame, email: DataFrame, as_of=None) -> DataFrame:
+def customer_360(cust: DataFrame, txn: DataFrame, email: DataFrame, as_of=None,
+                 stored: PurchaseFacts | None = None) -> DataFrame:
     """One row per customer in the master or the purchases: profile, history, status."""
-    facts = customer_facts(txn)
+    facts = customer_facts(txn, stored=stored)
     ob = onboarding_emails(cust, email)
     c = cust.select("customer_id", "signup_date", "customer_segment", "age_group", "email_opt_in",
                     F.lit(True).alias("in_master")).join(ob, "customer_id", "left")

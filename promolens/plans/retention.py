@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from promolens.functions.numeric import mean, ratio, rnd
 from promolens.plans.common import all_rows
-from promolens.plans.facts import customer_facts
+from promolens.plans.facts import PurchaseFacts, customer_facts
 from promolens.sources.storage import checkpoint_base
 
 
-def channel_touch_matrix(txn: DataFrame) -> DataFrame:
+def channel_touch_matrix(txn: DataFrame, stored: PurchaseFacts | None = None) -> DataFrame:
     """Customers and revenue by the channels of the first and the last purchase."""
-    return (customer_facts(txn, with_orders=False).groupBy("first_channel", "last_channel")
+    return (customer_facts(txn, with_orders=False, stored=stored).groupBy("first_channel", "last_channel")
             .agg(F.count(F.lit(1)).alias("customers"), F.sum("ltv").cast("decimal(38,2)").alias("revenue")))
 
 
@@ -35,13 +35,13 @@ def _numbered(df: DataFrame, order: list[str]) -> DataFrame:
             .withColumn("position", F.col("start") + F.col("within") - 1).drop("range", "within", "start"))
 
 
-def customer_ltv_deciles(txn: DataFrame) -> DataFrame:
+def customer_ltv_deciles(txn: DataFrame, stored: PurchaseFacts | None = None) -> DataFrame:
     """Ten groups of equally many customers by lifetime value, the tenth most valuable.
 
     Group sizes differ by at most one, the larger groups first; customers
     without any value are left out.
     """
-    valued = (customer_facts(txn, with_orders=False).where("ltv is not null")
+    valued = (customer_facts(txn, with_orders=False, stored=stored).where("ltv is not null")
               .select("customer_id", "ltv", "purchases", "discounted_rows"))
     decile = F.expr("""
         case when position < (total % 10) * (total div 10 + 1) then position div (total div 10 + 1)

@@ -78,15 +78,18 @@ def current_version_path(spark: SparkSession, table_dir: str) -> str | None:
 
 def write_table(df: DataFrame, spark: SparkSession, base: str, name: str,
                 partition_by: list[str] | None = None,
-                sort_within: list[str] | None = None) -> str:
-    """Replace table ``name`` under ``base`` with ``df``; returns the new version path."""
+                sort_within: list[str] | None = None, rows_per_file: int = 0) -> str:
+    """Replace table ``name`` under ``base`` with ``df``; returns the new version path.
+
+    With ``rows_per_file`` a task starts a new file after so many rows.
+    """
     table_dir = f"{base}/{name}"
     version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     target = f"{table_dir}/{version}"
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("errorifexists")
+    writer = out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from promolens import jobs
 from promolens.plans import ingest, refresh
 from promolens.sources.raw import read_raw
 from promolens.sources.storage import read_table, write_table
@@ -62,3 +63,23 @@ def test_clustered_write_splits_a_hot_customer_month(spark, data_root):
                      & (F.col("customer_id") == per_key["customer_id"]))
     assert hot.select(F.input_file_name()).distinct().count() > 1
     assert hot.count() == per_key["count"]
+
+
+def test_reports_on_stored_tables_read_stored_facts(spark, data_root):
+    base, raw = _base(spark), f"{data_root}/odd"
+    refresh.refresh_clean_tables(spark, raw, "2025-01-01", base)
+    stored = refresh.clean_tables_from_warehouse(spark, base, "2025-01-01")
+    for job in (jobs.segment_overview, jobs.age_group_value, jobs.state_market_tiers, jobs.opt_in_comparison,
+                jobs.first_touch_attribution, jobs.last_touch_attribution, jobs.customer_360):
+        report = job(spark, raw, tables=stored)
+        assert not [f for f in report.inputFiles() if refresh.PURCHASES in f], job.__name__
+        assert sorted(map(str, report.collect())) == sorted(map(str, job(spark, raw).collect())), job.__name__
+
+
+def test_facts_of_older_purchases_are_not_read(spark, data_root):
+    base, raw = _base(spark), f"{data_root}/sf0.001"
+    refresh.ingest_table(spark, raw, refresh.PURCHASES, base=base)
+    refresh.store_purchase_facts(spark, base)
+    assert refresh.stored_purchase_facts(spark, base).customers.count()
+    refresh.ingest_table(spark, raw, refresh.PURCHASES, base=base)
+    assert refresh.stored_purchase_facts(spark, base) is None
