@@ -9,6 +9,8 @@ an exact edit distance then decides.
 Texts are looked up only where they share enough runs of any offset with the
 benchmark: each edit destroys at most ``GRAM`` of an item's runs, so no quote
 within the edit limit is passed over.
+
+Items too short to hold ``SPARE`` runs are found word for word, as whole words.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ GRAM = 12
 #: Whole runs that a quote keeps whatever is edited.
 SPARE = 3
 FACTOR = 0x2C1B3C6D
-#: Share of an item's bytes that may be edited. Items under 400 bytes tolerate less, under 36 bytes they never match.
+#: Share of an item's bytes that may be edited. Items under 400 bytes tolerate less, under 36 bytes none.
 MAX_EDITS = 0.08
 #: Benchmark text held by a task at once; a larger benchmark takes more passes over the documents.
 ITEM_BYTES = 2 << 20
@@ -38,6 +40,9 @@ SCHEMA = "id long, item_id long, start int, end int, edits int"
 #: Lower case, and every white space a blank.
 PLAIN = np.frombuffer(bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\r\v\f", b"     ")), np.uint8)
 
+#: ASCII letters and digits; a short item doesn't start or end between two of them.
+WORD = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+
 
 def edits_allowed(size: int) -> int:
     return min(int(size * MAX_EDITS), size // GRAM - SPARE)
@@ -52,8 +57,12 @@ def grams_of(text: bytes) -> list[bytes]:
     return [text[k:k + GRAM] for k in range(len(text) - GRAM + 1)]
 
 
+def _hashed(data: np.ndarray, size: int) -> np.ndarray:
+    return window_sums(data.astype(np.uint32) + np.uint32(1), FACTOR, size)
+
+
 def hashed_grams(data: np.ndarray) -> np.ndarray:
-    return window_sums(data.astype(np.uint32) + np.uint32(1), FACTOR, GRAM) * np.uint32(0x9E3779B1)
+    return _hashed(data, GRAM) * np.uint32(0x9E3779B1)
 
 
 @dataclass
@@ -84,25 +93,29 @@ class Benchmark:
     classes: list[LengthClass]
     grams: np.ndarray
     shift: int
+    short: dict[int, np.ndarray]
 
 
 def prepare(items: list[tuple[int, str]]) -> Benchmark:
-    """Index benchmark items by their length and grams. Nulls and items too short to match are left out."""
+    """Index benchmark items by their length and grams. Nulls and empty items are left out."""
     ids: dict[bytes, list[int]] = {}
     for i, t in items:
         plain = PLAIN[np.frombuffer((t or "").encode("utf-8", "replace"), np.uint8)].tobytes()
-        if edits_allowed(len(plain)) >= 0:
+        if plain:
             ids.setdefault(plain, []).append(i)
     groups: list[list[bytes]] = []
-    for t in sorted(ids, key=lambda t: (len(t), t)):
+    long = sorted((t for t in ids if edits_allowed(len(t)) >= 0), key=lambda t: (len(t), t))
+    for t in long:
         if not groups or 2 * len(groups[-1][0]) < len(t):
             groups.append([])
         groups[-1].append(t)
-    shift = 32 - min(max(16, sum(map(len, ids)).bit_length() + 5), 27)
+    shift = 32 - min(max(16, sum(map(len, long)).bit_length() + 5), 27)
     grams = np.zeros(1 << (32 - shift), bool)
-    for t in ids:
+    for t in long:
         grams[hashed_grams(np.frombuffer(t, np.uint8)) >> np.uint32(shift)] = True
-    return Benchmark(ids, [length_class(g) for g in groups], grams, shift)
+    few = ids.keys() - set(long)
+    short = {n: np.unique([_hashed(np.frombuffer(t, np.uint8), n)[0] for t in few if len(t) == n]) for n in set(map(len, few))}
+    return Benchmark(ids, [length_class(g) for g in groups], grams, shift, short)
 
 
 def best_match(item: bytes, text: bytes) -> tuple[int, int]:
@@ -161,9 +174,26 @@ def _met(group: LengthClass, some: np.ndarray, offsets: np.ndarray, at: np.ndarr
         yield group.items[item[a]], int(row[a]), start[a:b].tolist()
 
 
+def short_quotes(benchmark: Benchmark, offsets: np.ndarray, plain: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    """Like ``quotes``, of the items that must stand in a text word for word."""
+    edge = np.ones(len(plain) + 1, bool)
+    edge[1:-1] = ~(WORD[plain[:-1]] & WORD[plain[1:]])
+    edge[offsets] = True
+    for size, known in benchmark.short.items():
+        hits = np.flatnonzero(np.isin(_hashed(plain, size), known))
+        hits = hits[edge[hits] & edge[hits + size]]
+        rows = np.searchsorted(offsets, hits, "right") - 1
+        inside = hits + size <= offsets[rows + 1]
+        for at, row in zip(hits[inside].tolist(), rows[inside].tolist()):
+            for item_id in benchmark.ids.get(plain[at:at + size].tobytes(), ()):
+                start = at - int(offsets[row])
+                yield row, item_id, start, start + size, 0
+
+
 def quotes(benchmark: Benchmark, offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
     """Row, item id, start and end byte within the text, and edits of every quoted item in a block of texts."""
     plain = PLAIN[data]
+    yield from short_quotes(benchmark, offsets, plain)
     for item, row, starts in candidates(benchmark, offsets, plain):
         most, own, tried, done = edits_allowed(len(item)), grams_of(item), None, 0
         for at in starts:
@@ -192,7 +222,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     Returns ``id``, ``item_id``, ``start`` and ``end`` (characters, end
     exclusive) and ``edits``: bytes edited between item and quote, letter case
     and kind of white space aside, at most 8 % of
-    the item, less in short ones. A document without
+    the item, less in short ones and none in those under 36 bytes, which must
+    stand as whole words. A document without
     quotes has no row; one that quotes two items has two. Null or empty texts
     and items match nothing, equal items match each under its own id, and
     repeated documents give repeated rows.
