@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from promolens.llm.frames import join_side
 from promolens.llm.texts import text_blocks, window_sums
 
 #: Random value per byte; each step shifts the hash by two bits, so it covers the last 16 bytes.
@@ -112,7 +113,7 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     every = chunks(docs, id_col, text_col, passage)
     first = every.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    spans = every.join(first, "digest").select("id", F.struct("start", "end").alias("span"), (F.struct("id", "start") != F.col("first")).alias("later"), "whole")
+    spans = every.join(join_side(first), "digest").select("id", F.struct("start", "end").alias("span"), (F.struct("id", "start") != F.col("first")).alias("later"), "whole")
     found = spans.groupBy("id").agg(F.array_sort(F.collect_set("span")).alias("all"),
                                     F.array_sort(F.collect_set(F.when(F.col("later"), F.col("span")))).alias("later"),
                                     F.collect_set(F.when(F.col("whole"), F.col("span"))).alias("whole"))
