@@ -278,6 +278,12 @@ def products_bought_together(spark: SparkSession, raw_dir: str, tables=None) ->
     return products.products_bought_together(_t(spark, raw_dir, tables).lines)
 
 
+def order_line_reconciliation(spark: SparkSession, raw_dir: str, tables=None, start_day: str = "2024-07-01") -> DataFrame:
+    """Orders compared between the two exports; ``start_day`` is when order lines begin."""
+    t = _t(spark, raw_dir, tables)
+    return products.order_line_reconciliation(t.lines, t.txn, start_day)
+
+
 # Segments --------------------------------------------------------------------
 
 def segment_overview(spark: SparkSession, raw_dir: str, tables=None) -> DataFrame:

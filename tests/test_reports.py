@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from promolens import jobs
-from promolens.plans import campaigns, channels, churn, discounts, fatigue, ingest, journeys, retention, saturation, segments, trends
+from promolens.plans import campaigns, channels, churn, discounts, fatigue, ingest, journeys, products, retention, saturation, segments, trends
 from promolens.sources.raw import read_raw
 from promolens.sources.schemas import CLEAN_DDL
 
@@ -373,3 +373,19 @@ def test_age_groups_by_hand(spark):
     assert got["25-34"].performance_score_0_to_100 == 0 and got["25-34"].segment_classification == "Growth Opportunity (Bottom 25%)"
     assert max(r.performance_score_0_to_100 for r in got.values()) == 100
     assert got["35-44"].total_revenue == 40 and got["35-44"].email_opt_in_rate_pct == 0
+
+
+def test_orders_are_reconciled_by_hand(spark):
+    lines = spark.createDataFrame([("A", 10.0), ("A", 5.5), ("B", 20.0), ("C", 7.0), ("D", None), ("H", 9.0)], "transaction_id string, line_value double")
+    lines = lines.withColumn("line_value", F.col("line_value").cast("decimal(10,2)"))
+    rows = [("A", 15.5, "2024-08-01"), ("A", 99.0, "2024-08-01"), ("B", 19.0, None), ("B", 21.0, "2020-01-01"), ("D", 3.0, "2024-08-01"), ("D", 4.0, None),
+            ("E", 8.0, "2024-07-01"), ("F", 8.0, "2024-06-30"), ("G", None, "2024-07-02"), ("", 1.0, "2024-08-01"), ("H", None, "2024-08-01")]
+    txn = spark.createDataFrame(rows, "transaction_id string, order_value double, day string").select(
+        "transaction_id", F.col("order_value").cast("decimal(10,2)").alias("order_value"), F.to_date("day").alias("transaction_date"))
+    expected = {"A": ("15.50", "15.50", "0.00", "Agrees"), "B": ("20.00", "21.00", "-1.00", "Differs"), "C": ("7.00", "None", "None", "No purchase"),
+                "D": ("None", "4.00", "None", "Differs"), "E": ("None", "8.00", "None", "No order lines"), "G": ("None", "None", "None", "No order lines"),
+                "H": ("9.00", "None", "None", "Differs")}
+    for purchases in (txn, txn.union(txn)):
+        found = products.order_line_reconciliation(lines, purchases, "2024-07-01")
+        assert {r[0]: tuple(map(str, r[1:])) for r in found.collect()} == expected
+    assert [t for _, t in found.dtypes] == ["string", "decimal(38,2)", "decimal(10,2)", "decimal(38,2)", "string"]
