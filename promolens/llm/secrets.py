@@ -10,7 +10,8 @@ allow-list suppresses strings that only look random.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import log2
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ TOKEN = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{{{WINDOW}}})[A-Za-z+/_-]*+[0-9
 #: UUIDs, alphabets in order, placeholders and paths.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)abcdefgh|01234567|example|placeholder|xxxx", r"^/?([a-z0-9_-]+/)+[a-z0-9_-]*$")
 
-SPAN = "struct<start:int,rank:int,kind:string,end:int>"
+#: Elements that an array is walked over at a time.
+BLOCK = 256
 
 
 def _span(start: Column, rank: int, kind: str | Column, end: Column) -> Column:
@@ -46,6 +48,35 @@ def _span(start: Column, rank: int, kind: str | Column, end: Column) -> Column:
     return F.struct(start.cast("int").alias("start"), F.lit(rank).alias("rank"), kind.alias("kind"), end.cast("int").alias("end"))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, not again for every element that a lambda inside ``use`` sees."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of up to BLOCK elements."""
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(BLOCK)), lambda at: F.slice(items, at + 1, BLOCK))
+
+
+def _before(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """What ``join`` (a sum or maximum) makes of all values before each value; 0 for the first.
+
+    An array that grows by one element is copied every time. Working in blocks
+    keeps the copies short, so a text with very many matches takes little more
+    than linear time.
+    """
+    def walk(some: Column, begin: Column) -> Column:
+        none = F.array().cast("array<int>")
+        return F.aggregate(some, F.struct(begin.alias("now"), none.alias("seen")), lambda s, v: F.struct(
+            join(s["now"], v).alias("now"), F.concat(s["seen"], F.array(s["now"])).alias("seen")))["seen"]
+
+    def joined(blocks: Column) -> Column:
+        begins = walk(F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), join)), F.lit(0))
+        return F.flatten(F.zip_with(blocks, begins, walk))
+
+    return _bound(_bound(values, _blocks), joined)
+
+
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Leftmost non-overlapping matches as structs of ``start``, ``text`` and ``size`` (length of ``group``).
 
@@ -53,37 +84,43 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     sized = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("text"), sized.alias("part"))
-    none = F.array().cast("array<struct<start:int,text:string,size:int>>")
-    walked = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("all")), lambda seen, x: F.struct(
-        (seen["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["text"]), F.lit(0))).alias("at"),
-        F.when(x["text"].isNull(), seen["all"]).otherwise(F.concat(seen["all"], F.array(F.struct(
-            (seen["at"] + F.length(x["gap"])).alias("start"), x["text"].alias("text"), F.length(x["part"]).alias("size"))))).alias("all")))
-    return F.when(text.rlike(pattern), walked["all"]).otherwise(none)
+    gaps = F.transform(F.split(text, pattern, -1), F.length)
+    parts = F.arrays_zip(gaps.alias("gap"), found.alias("text"), F.transform(sized, F.length).alias("size"))
+
+    def placed(parts: Column) -> Column:
+        before = _before(F.transform(parts, lambda x: x["gap"] + F.coalesce(F.length(x["text"]), F.lit(0))), lambda a, b: a + b)
+        every = F.zip_with(parts, before, lambda x, at: F.struct((at + x["gap"]).alias("start"), x["text"].alias("text"), x["size"].alias("size")))
+        return F.filter(every, lambda m: m["text"].isNotNull())
+
+    return F.when(text.rlike(pattern), _bound(parts, placed)).otherwise(F.array().cast("array<struct<start:int,text:string,size:int>>"))
 
 
 def _grown(count: Column) -> Column:
-    """How much ``n log2 n`` grows from ``count`` to ``count + 1``."""
-    return (count + 1) * F.log2(count + 1) - count * F.log2(F.greatest(count, F.lit(1)))
+    """How much ``n log2 n`` grows from ``count`` to ``count + 1``, for counts within a window."""
+    return F.get(F.array(*(F.lit((n + 1) * log2(n + 1) - (n * log2(n) if n else 0.0)) for n in range(WINDOW))), count)
 
 
 def random_stretch(token: Column, bits: Column) -> Column:
     """``start`` and ``end`` of the windows of a token whose entropy reaches ``bits``; start -1 if none does."""
-    chars = F.split(token, "")
-    count = lambda some, char: F.size(F.filter(some, lambda c: c == char))
+    return _bound(F.struct(F.split(token, "").alias("chars"), bits.alias("bits")), lambda t: _slid(t["chars"], t["bits"]))
+
+
+def _slid(chars: Column, bits: Column) -> Column:
+    count = lambda some, char: _bound(char, lambda char: F.size(F.filter(some, lambda c: c == char)))
     reached = lambda total: F.log2(F.lit(float(WINDOW))) - total / WINDOW >= bits
     first = F.slice(chars, 1, WINDOW)
-    total = F.aggregate(first, F.lit(0.0), lambda s, c: s + F.log2(count(first, c)))
-    begin = total.alias("total"), F.when(reached(total), 0).otherwise(-1).alias("start"), F.when(reached(total), WINDOW).otherwise(-1).alias("end")
+    begin = _bound(F.aggregate(first, F.lit(0.0), lambda s, c: s + F.log2(count(first, c))), lambda total: F.struct(
+        total.alias("total"), F.when(reached(total), 0).otherwise(-1).alias("start"), F.when(reached(total), WINDOW).otherwise(-1).alias("end")))
 
     def slide(seen: Column, at: Column) -> Column:
         kept = F.slice(chars, at + 1, WINDOW - 1)
         total = seen["total"] + _grown(count(kept, F.get(chars, at + WINDOW - 1))) - _grown(count(kept, F.get(chars, at - 1)))
-        return F.struct(total.alias("total"), F.when((seen["start"] < 0) & reached(total), at).otherwise(seen["start"]).alias("start"),
-                        F.when(reached(total), at + WINDOW).otherwise(seen["end"]).alias("end"))
+        return _bound(total, lambda total: F.struct(
+            total.alias("total"), F.when((seen["start"] < 0) & reached(total), at).otherwise(seen["start"]).alias("start"),
+            F.when(reached(total), at + WINDOW).otherwise(seen["end"]).alias("end")))
 
     steps = F.when(F.size(chars) > WINDOW, F.sequence(F.lit(1), F.size(chars) - WINDOW)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(steps, F.struct(*begin), slide)
+    return F.aggregate(steps, begin, slide)
 
 
 def known_secrets(text: Column) -> Column:
@@ -115,8 +152,15 @@ def random_strings(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
 
 def all_secrets(known: Column, random: Column) -> Column:
     """Known spans and those random strings that overlap none of them, in order."""
-    apart = lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-    return F.array_sort(F.concat(known, F.filter(random, apart)))
+    meets = lambda k, s: (k["start"] < s["end"]) & (s["start"] < k["end"])
+
+    def joined(known: Column) -> Column:
+        blocks = F.transform(_blocks(known), lambda b: F.struct(
+            F.array_min(F.transform(b, lambda k: k["start"])).alias("start"), F.array_max(F.transform(b, lambda k: k["end"])).alias("end"), b.alias("spans")))
+        apart = _bound(blocks, lambda all: F.filter(random, lambda s: ~F.exists(all, lambda b: meets(b, s) & F.exists(b["spans"], lambda k: meets(k, s)))))
+        return F.array_sort(F.concat(known, apart))
+
+    return _bound(known, joined)
 
 
 def listed(spans: Column) -> Column:
@@ -126,9 +170,17 @@ def listed(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """The text with every span replaced by ``mark``; spans that overlap get one."""
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    cut = F.aggregate(spans, start, lambda seen, s: F.when(s["start"] >= seen["at"], F.struct(
-        F.concat(seen["text"], F.substring(text, seen["at"] + 1, s["start"] - seen["at"]), F.lit(mark)).alias("text"), s["end"].alias("at"))).otherwise(
-        F.struct(seen["text"].alias("text"), F.greatest(seen["at"], s["end"]).alias("at"))))
-    done = F.transform(F.array(cut), lambda c: F.concat(c["text"], F.substring(text, c["at"] + 1, F.length(text))))[0]
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    def part(block: Column) -> Column:
+        """The text that a block of spans leaves, read from the block's own stretch: finding a place in the whole text takes a walk from its start."""
+        base = block[0]["before"]
+        stretch = F.substring(text, base + 1, F.array_max(F.transform(block, lambda s: s["start"])) - base)
+        piece = lambda s, all: F.concat(F.substring(all["text"], s["before"] - all["base"] + 1, s["start"] - s["before"]), F.lit(mark))
+        return _bound(F.struct(base.alias("base"), stretch.alias("text")), lambda all: F.array_join(
+            F.transform(block, lambda s: F.when(s["start"] >= s["before"], piece(s, all)).otherwise("")), ""))
+
+    def cut(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: s["end"])
+        placed = F.zip_with(spans, _before(ends, lambda a, b: F.greatest(a, b)), lambda s, at: F.struct(s["start"].alias("start"), at.alias("before")))
+        return F.concat(F.array_join(F.transform(_bound(placed, _blocks), part), ""), F.substring(text, F.array_max(ends) + 1, F.length(text)))
+
+    return F.when(F.size(spans) > 0, _bound(spans, cut)).otherwise(text)
