@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.plans import (campaigns, channels, churn, discounts, exposure, fatigue, ingest, journeys, periods, products,
+from promolens.plans import (campaigns, channels, churn, discounts, exposure, fatigue, ingest, journeys, mailing, periods, products,
                              profiles, refresh, retention, saturation, segments, touches, trends)
 from promolens.plans.inputs import clean_tables, report_as_of
 from promolens.sources.raw import read_raw
@@ -486,6 +486,17 @@ def email_exposure_lift(spark: SparkSession, raw_dir: str, tables=None) -> DataF
     return exposure.email_exposure_lift(t.email, read_raw(spark, raw_dir, "staging_email_recipients"), t.cust, t.txn)
 
 
+#: The first Tuesday of the exports' last month.
+DEFAULT_SEND_DAY = "2024-12-03"
+
+
+def next_email_audience(spark: SparkSession, raw_dir: str, tables=None, send_day: str = DEFAULT_SEND_DAY) -> DataFrame:
+    """Decide for every customer whether the email of ``send_day`` may go to them, and store the mailing list."""
+    t = _t(spark, raw_dir, tables)
+    recipients = ingest.clean_recipients(read_raw(spark, raw_dir, "staging_email_recipients"))
+    return mailing.store_audience(mailing.next_email_audience(t.email, recipients, t.cust, t.txn, send_day), send_day)
+
+
 # The analytical reports a full scheduled run stores, in run order.
 REPORTS = [
     "channel_scorecard", "channel_roi_ranking", "channel_budget_actions",
