@@ -257,6 +257,14 @@ def test_budget_reports(spark):
     assert [(r.conversions, r.roi_pct, r.recommended_new_budget, r.projected_revenue) for r in best] == [(1, 400, 150, 750)]
 
 
+def test_budget_cut_of_billions(spark):
+    email, txn = clean(spark, "clean_email_campaigns", []), clean(spark, "clean_customer_transactions", [])
+    ads = clean(spark, "clean_paid_ads", [dict(ad_id=f"A{i}", ad_date=D(2024, 1, 1), platform="Facebook", spend=Decimal("90000000"),
+                                               revenue=Decimal("99000000")) for i in range(40)])
+    paid = {r.channel: r for r in channels.budget_cut_scenarios(email, ads, txn, cut_pct=20).collect()}["Paid Ads"]
+    assert (paid.spend_cut, paid.projected_revenue_after_cut, paid.revenue_at_risk) == (720_000_000, 3_168_000_000, 792_000_000)
+
+
 def test_corrected_budget_reports_count_a_send_once(spark):
     email = clean(spark, "clean_email_campaigns", [dict(
         campaign_id="C1", campaign_name="N", send_date=D(2024, 1, 1), emails_sent=10, cost=Decimal("100"))])
