@@ -5,9 +5,8 @@ arrival order, and cleaned with the same expressions as
 the batch ingest. Progress lives in a checkpoint under the shared checkpoint
 folder, so a stopped job resumes where it left off.
 
-Stateful jobs keep their aggregates in Spark's state store (keyed by
-customer, or by day, channel and customer so one hot account spreads over
-many keys) and emit changed keys each micro-batch. Each batch's changes are
+The job per customer keeps its aggregates in Spark's state store and emits
+changed keys each micro-batch. Each batch's changes are
 written once per batch id as a committed folder; the result takes the
 newest change per key, which makes replays after a failure harmless.
 """
@@ -83,19 +82,26 @@ def _latest_changes(spark: SparkSession, d: str, schema: str, keys: list[str]) -
 def stream_daily_channel_revenue(spark: SparkSession, raw_dir: str, base: str | None = None) -> DataFrame:
     """Daily purchases, buyers and net revenue per channel, kept current as rows stream in.
 
-    State is per (day, channel, customer), so distinct buyers stay exact and
-    late rows update their own day.
+    Each micro-batch stores its own sums per day, channel and customer, and the
+    result adds them up. So distinct buyers stay exact, late rows update their own
+    day, and no state grows in memory with the purchases. A batch that is repeated
+    after a stop counts once.
     """
-    d = job_dir(spark, "stream_daily_channel_revenue", raw_dir, base)
-    clean = clean_transactions(raw_transaction_stream(spark, raw_dir)) \
-        .filter(F.col("transaction_date").isNotNull())
-    agg = clean.groupBy("transaction_date", "referral_source", "customer_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("net_revenue").alias("revenue"))
-    _run_stateful(spark, agg, d)
-    state = _latest_changes(
-        spark, d, "transaction_date date, referral_source string, customer_id string, rows bigint, "
-                  "revenue decimal(21,2)", ["transaction_date", "referral_source", "customer_id"])
-    return state.groupBy("transaction_date", "referral_source").agg(
+    d = job_dir(spark, "stream_daily_channel_revenue", raw_dir, base) + "/daily"
+    schema = "transaction_date date, referral_source string, customer_id string, rows bigint, revenue decimal(38,2)"
+    keys = ["transaction_date", "referral_source", "customer_id"]
+    store = _changes_sink(f"{d}/sums")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store(batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.sum("net_revenue").cast("decimal(38,2)").alias("revenue")), batch_id)
+
+    clean = clean_transactions(raw_transaction_stream(spark, raw_dir)).filter(F.col("transaction_date").isNotNull())
+    q = clean.writeStream.foreachBatch(add).option("checkpointLocation", f"{d}/checkpoint").trigger(availableNow=True).start()
+    q.awaitTermination()
+    found = {name.split("-")[0]: f"{d}/sums/{name}" for name in list_committed(spark, f"{d}/sums", "b=")}
+    sums = spark.read.schema(schema).parquet(*found.values()) if found else spark.createDataFrame([], schema)
+    buyers = sums.groupBy(*keys).agg(F.sum("rows").alias("rows"), F.sum("revenue").alias("revenue"))
+    return buyers.groupBy("transaction_date", "referral_source").agg(
         F.sum("rows").cast("bigint").alias("transactions"),
         F.count(F.lit(1)).cast("bigint").alias("unique_customers"),
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from promolens.plans import facts, ingest
 from promolens.sources.raw import read_raw
+from promolens.sources.storage import is_directory, job_dir
 from promolens.streaming import transactions as streams
 
 
@@ -43,3 +44,11 @@ def test_streams_resume_and_match_batch(spark, data_root, tmp_path):
     assert _same(touch, cf)
     # A rerun with nothing new changes nothing.
     assert _same(streams.stream_customer_first_touch(spark, str(tmp_path / "export"), base=base), cf)
+
+
+def test_daily_revenue_keeps_no_state_per_buyer(spark, data_root):
+    base = f"{spark.sparkContext.getCheckpointDir()}/stream-test-{uuid.uuid4().hex}"
+    source = f"{data_root}/sf0.001"
+    streams.stream_daily_channel_revenue(spark, source, base=base)
+    job = job_dir(spark, "stream_daily_channel_revenue", source, base)
+    assert is_directory(spark, job) and not any(is_directory(spark, f"{job}{at}/checkpoint/state") for at in ("", "/daily"))
