@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from promolens.plans import facts
+from promolens.plans import facts, trends
 from promolens.sources.schemas import CLEAN_DDL
 
 #: Customer, order and day: an order on two rows, an order of two customers, and one without a day.
@@ -34,3 +34,10 @@ def test_only_repeated_ids_are_compared_for_shared_orders(txn):
     found = facts.shared_order_pairs(txn)
     assert plan(found).count("Join LeftSemi") == 1
     assert sorted(map(tuple, found.collect())) == [("2", "a"), ("2", "b")]
+
+
+def test_months_count_orders_and_buyers_apart(txn):
+    found = trends.monthly_revenue_trend(txn)
+    assert "Expand" not in plan(found)
+    assert [(r.month, r.transactions, r.unique_customers, r.total_revenue) for r in found.orderBy("month").collect()] == [
+        ("2024-01", 1, 1, 18), ("2024-02", 1, 2, 18)]
