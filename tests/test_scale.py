@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from promolens.plans import facts, trends
+from promolens.plans import facts, ingest, trends
 from promolens.sources.schemas import CLEAN_DDL
 
 #: Customer, order and day: an order on two rows, an order of two customers, and one without a day.
@@ -41,3 +41,10 @@ def test_months_count_orders_and_buyers_apart(txn):
     assert "Expand" not in plan(found)
     assert [(r.month, r.transactions, r.unique_customers, r.total_revenue) for r in found.orderBy("month").collect()] == [
         ("2024-01", 1, 1, 18), ("2024-02", 1, 2, 18)]
+
+
+def test_more_order_lines_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "LINES_PER_TASK", 10)
+    lines = spark.range(1000).selectExpr("string(id div 2) transaction_id", "string(id % 2) product_id", "'Toys' product_category", "'1' quantity", "'2' line_value")
+    found = ingest.clean_order_lines(lines.union(lines))
+    assert found.rdd.getNumPartitions() == 201 and found.count() == 1000
