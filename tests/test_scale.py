@@ -2,10 +2,12 @@
 
 import datetime as dt
 import re
+import threading
 from decimal import Decimal
 
 import pytest
 
+from promolens import jobs
 from promolens.plans import facts, ingest, trends
 from promolens.sources.schemas import CLEAN_DDL
 
@@ -48,3 +50,18 @@ def test_more_order_lines_take_more_tasks(spark, monkeypatch):
     lines = spark.range(1000).selectExpr("string(id div 2) transaction_id", "string(id % 2) product_id", "'Toys' product_category", "'1' quantity", "'2' line_value")
     found = ingest.clean_order_lines(lines.union(lines))
     assert found.rdd.getNumPartitions() == 201 and found.count() == 1000
+
+
+def test_reports_of_a_full_run_are_stored_side_by_side(spark, monkeypatch, tmp_path):
+    both = threading.Barrier(2, timeout=60)
+
+    def report(spark, raw_dir, tables):
+        both.wait()
+        return spark.range(3)
+
+    monkeypatch.setattr(jobs.refresh, "refresh_clean_tables", lambda *a, **k: None)
+    monkeypatch.setattr(jobs.refresh, "clean_tables_from_warehouse", lambda *a: None)
+    monkeypatch.setattr(jobs, "REPORTS", ["one", "two"])
+    for name in jobs.REPORTS:
+        monkeypatch.setattr(jobs, name, report, raising=False)
+    assert sorted(map(tuple, jobs.full_refresh_and_reports(spark, "", str(tmp_path)).collect())) == [("one", 3), ("two", 3)]
