@@ -67,7 +67,7 @@ def test_reports_of_a_full_run_are_stored_side_by_side(spark, monkeypatch, tmp_p
     assert sorted(map(tuple, jobs.full_refresh_and_reports(spark, "", str(tmp_path)).collect())) == [("one", 3), ("two", 3)]
 
 
-@pytest.mark.parametrize("report", [facts.customer_facts])
+@pytest.mark.parametrize("report", [facts.customer_facts, trends.monthly_revenue_trend])
 def test_ids_are_grouped_in_a_fixed_number_of_tasks(spark, txn, report):
     tasks = spark.conf.get("spark.sql.shuffle.partitions")
     dealt = re.findall(r"RepartitionByExpression \[[^\]]*\](.*)", plan(report(txn)))
