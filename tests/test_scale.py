@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from promolens import jobs
-from promolens.plans import facts, ingest, trends
+from promolens.plans import facts, ingest, refresh, trends
 from promolens.sources.schemas import CLEAN_DDL
 
 #: Customer, order and day: an order on two rows, an order of two customers, and one without a day.
@@ -72,3 +72,13 @@ def test_ids_are_grouped_in_a_fixed_number_of_tasks(spark, txn, report):
     tasks = spark.conf.get("spark.sql.shuffle.partitions")
     dealt = re.findall(r"RepartitionByExpression \[[^\]]*\](.*)", plan(report(txn)))
     assert dealt and all(rest.startswith(f", {tasks}") for rest in dealt)
+
+
+def test_clustered_purchases_are_cleaned_after_they_are_dealt_out(spark, monkeypatch, tmp_path):
+    seen, clean = [], ingest.clean_transactions
+    monkeypatch.setattr(ingest, "clean_transactions", lambda rows: seen.append(plan(rows)) or clean(rows))
+    spark.sql("select 'T' || id transaction_id, ' a ' customer_id, '2024-01-05' transaction_date, '9' order_value, '1' items_purchased, "
+              "'email' referral_source, '' campaign_reference, '0' discount_applied from range(3)").write.parquet(f"{tmp_path}/staging_customer_transactions.parquet")
+    found = refresh.write_clustered_transactions(spark, str(tmp_path), str(tmp_path / "tables"))
+    assert "RepartitionByExpression" in seen[0]
+    assert sorted((r.transaction_id, r.customer_id, r.transaction_month) for r in found.collect()) == [(f"T{k}", "a", "2024-01") for k in range(3)]
