@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from promolens import jobs
-from promolens.plans import facts, ingest, refresh, trends
+from promolens.plans import facts, ingest, products, refresh, trends
 from promolens.sources.schemas import CLEAN_DDL
 
 #: Customer, order and day: an order on two rows, an order of two customers, and one without a day.
@@ -82,3 +82,12 @@ def test_clustered_purchases_are_cleaned_after_they_are_dealt_out(spark, monkeyp
     found = refresh.write_clustered_transactions(spark, str(tmp_path), str(tmp_path / "tables"))
     assert "RepartitionByExpression" in seen[0]
     assert sorted((r.transaction_id, r.customer_id, r.transaction_month) for r in found.collect()) == [(f"T{k}", "a", "2024-01") for k in range(3)]
+
+
+def test_more_purchases_take_more_tasks_to_meet_their_lines(spark, monkeypatch):
+    monkeypatch.setattr(products, "PURCHASES_PER_TASK", 10, raising=False)
+    txn = spark.range(400).selectExpr("string(id div 2) transaction_id", "'Email' referral_source")
+    lines = spark.range(200).selectExpr("string(id) transaction_id", "'Toys' product_category", "1 quantity", "cast(2 as decimal(10,2)) line_value")
+    found = products.product_mix_by_channel(lines, txn)
+    assert len(re.findall(r"RepartitionByExpression \[transaction_id#\d+\], 41\b", plan(found))) == 2
+    assert [tuple(r) for r in found.collect()] == [("Email", "Toys", 200, 200, 400, 100)]
